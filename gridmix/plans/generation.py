@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmix.operators import analysis, marts, prepare, reports
+from gridmix.session import work_dir
 from gridmix.tables import MONTHLY_GENERATION, read_table
 
 
@@ -80,8 +81,12 @@ def filter_domains(spark: SparkSession, root: str) -> DataFrame:
     return marts.filter_domains(fact_table(spark, root))
 
 
-def slice_cube(spark: SparkSession, root: str) -> DataFrame:
-    return marts.slice_cube(fact_table(spark, root))
+def slice_cube(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write the cube as a Parquet table partitioned by year and read it back."""
+    out_path = out_path or work_dir(spark, "slice_cube")
+    marts.slice_cube(fact_table(spark, root)).write.mode("overwrite").partitionBy("year").parquet(out_path)
+    cube = spark.read.parquet(out_path)
+    return cube.select(cube["year"].cast("int").alias("year"), "month", "source", "source_type", "is_renewable", "gwh", "rows")
 
 
 def subsystem_annual_share(spark: SparkSession, root: str) -> DataFrame:
