@@ -71,3 +71,17 @@ def guarded_growth_pct(current: Column | str, base: Column | str) -> Column:
 def mean_of(total: Column | str, count: Column | str) -> Column:
     """Mean from an exact sum and a row count, in double precision."""
     return F.try_divide(dbl(total), dbl(count))
+
+
+def exact_mean(total: Column | str, count: Column | str) -> Column:
+    """Mean as a DECIMAL quotient of an exact sum and a count (16 or more decimals)."""
+    return _col(total) / _col(count).cast("decimal(20,0)")
+
+
+def half_even_exact(c: Column | str, decimals: int) -> Column:
+    """Round a DECIMAL half to even without passing through binary floating point.
+
+    Means with repeating decimals carry rounding noise far below 10^-10; it
+    is removed first so that an exact tie such as 644.445 stays a tie.
+    """
+    return F.bround(F.bround(_col(c), 10), decimals).cast("double") + 0.0
