@@ -73,8 +73,13 @@ def request_cells(parsed: DataFrame, cube: DataFrame) -> DataFrame:
 
 def request_figures(fact: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per request with the headline figures of its slice, NULL when the slice is empty."""
+    return answer_requests(energy_cube(fact), requests)
+
+
+def answer_requests(cube: DataFrame, requests: DataFrame) -> DataFrame:
+    """As :func:`request_figures`, from an energy cube built beforehand."""
     parsed = parse_requests(requests)
-    cells = request_cells(parsed, energy_cube(fact))
+    cells = request_cells(parsed, cube)
     annual = cells.groupBy("request_id", "first_year", *ANNUAL_KEYS).agg(F.sum("_g").alias("_g"))
     figures = headline_figures(annual, ["request_id"], F.col("first_year"))
     answered = requests.select("request_id").join(figures, "request_id", "left")
