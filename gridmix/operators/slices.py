@@ -50,8 +50,18 @@ class Slice:
 
 
 def slice_filter(fact: DataFrame, selection: Slice) -> DataFrame:
-    """Fact rows inside the slice; rows with a null year or month never match."""
-    return fact.where(selection.predicate())
+    """Fact rows inside the slice; rows with a null year or month never match.
+
+    The fact table's year is derived from ``period``, so the year range is
+    also stated as a ``period`` range: that form reaches the Parquet scan as
+    a pushed filter and skips row groups outside the years.
+    """
+    cond = selection.predicate()
+    if "period" in fact.columns:
+        lo = F.make_date(F.lit(selection.first_year), F.lit(1), F.lit(1))
+        hi = F.make_date(F.lit(selection.last_year + 1), F.lit(1), F.lit(1))
+        cond = cond & (F.col("period") >= lo) & (F.col("period") < hi)
+    return fact.where(cond)
 
 
 ANNUAL_KEYS = ["year", "source", "source_type", "is_renewable"]

@@ -1,11 +1,12 @@
 """Reading the plant register: a ``;``-separated Latin-1 CSV with a header line.
 
 Lines longer than the header are dropped and short lines are padded with
-NULL. Spark flags both kinds as malformed, so the reader instead declares
-one extra trailing column: it is set exactly when a line has more fields
-than the header, even when that extra field is empty, because empty fields
-are read as empty strings and turned into NULL only afterwards. Quoted
-separators stay inside their field.
+NULL. Spark's permissive reader pads short lines itself but flags both
+kinds as malformed in the corrupt-record column, so the fields of a
+flagged line are counted outside quoted text: more fields than the
+header means the line is dropped, fewer means it is kept padded. This
+also catches a surplus field that is empty. Quoted separators stay inside
+their field; empty fields read as NULL.
 """
 
 from __future__ import annotations
@@ -26,34 +27,39 @@ REGISTER_COLUMNS = [
     "dat_entrada_operacao",
     "dat_atualizacao",
 ]
-REGISTER_TYPES = {"id_usina": "bigint"}
-OVERFLOW = "_overflow"
-NEVER_NULL = "\u0000"
-CSV_OPTIONS = {"sep": ";", "encoding": "ISO-8859-1", "header": "true", "quote": '"', "escape": '"'}
+CORRUPT = "_malformed_line"
+SEP = ";"
+QUOTED = r'"([^"]|"")*"'
+CSV_OPTIONS = {"sep": SEP, "encoding": "ISO-8859-1", "header": "true", "quote": '"', "escape": '"'}
 
 
 def header_columns(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**CSV_OPTIONS).csv(path).columns
 
 
+def field_count(line: F.Column) -> F.Column:
+    """Number of fields of a CSV line, not counting separators inside quotes."""
+    outside = F.regexp_replace(line, QUOTED, "")
+    return F.length(outside) - F.length(F.regexp_replace(outside, SEP, "")) + 1
+
+
 def read_register_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Register rows of the CSV at ``path``; a missing file raises an error."""
     columns = columns or REGISTER_COLUMNS
-    schema = StructType([StructField(c, StringType()) for c in columns] + [StructField(OVERFLOW, StringType())])
+    schema = StructType([StructField(c, StringType()) for c in columns] + [StructField(CORRUPT, StringType())])
     raw = (
         spark.read.schema(schema)
-        .options(**CSV_OPTIONS, mode="PERMISSIVE", nullValue=NEVER_NULL, emptyValue="")
+        .options(**CSV_OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT)
         .csv(path)
     )
-    kept = raw.where(F.col(OVERFLOW).isNull())
-    values = {c: F.when(F.col(c) != "", F.col(c)) for c in columns}
-    stamp = F.try_to_timestamp(F.concat(F.trim(values["dat_atualizacao"]), F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z")) if "dat_atualizacao" in values else None
-    out = []
+    kept = raw.where(F.col(CORRUPT).isNull() | (field_count(F.col(CORRUPT)) < len(columns)))
+    typed = []
     for c in columns:
-        if c == "dat_atualizacao":
-            out.append(stamp.alias(c))
-        elif c in REGISTER_TYPES:
-            out.append(F.trim(values[c]).try_cast(REGISTER_TYPES[c]).alias(c))
+        if c == "id_usina":
+            typed.append(F.trim(F.col(c)).try_cast("bigint").alias(c))
+        elif c == "dat_atualizacao":
+            stamp = F.concat(F.trim(F.col(c)), F.lit(" +0000"))
+            typed.append(F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss Z")).alias(c))
         else:
-            out.append(values[c].alias(c))
-    return kept.select(*out)
+            typed.append(F.col(c))
+    return kept.select(*typed)
