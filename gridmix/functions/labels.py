@@ -60,13 +60,14 @@ _PLAIN = "AAAAAEEEEIIIIOOOOOUUUUC"
 
 
 def lookup(c: Column, mapping: Mapping[str, str], default: Column | None = None) -> Column:
-    """Exact-match lookup as a CASE expression; ``default`` when nothing matches."""
-    expr = None
-    for key, value in mapping.items():
-        expr = F.when(c == key, F.lit(value)) if expr is None else expr.when(c == key, F.lit(value))
-    if expr is None:
-        return default if default is not None else F.lit(None).cast("string")
-    return expr.otherwise(default) if default is not None else expr
+    """Exact-match lookup in a literal map; ``default`` when nothing matches.
+
+    The key expression is evaluated once per row, unlike a CASE chain that
+    repeats it in every branch.
+    """
+    table = F.create_map(*[F.lit(x) for pair in mapping.items() for x in pair])
+    found = F.try_element_at(table, c)
+    return F.coalesce(found, default) if default is not None else found
 
 
 def fold_label(c: Column) -> Column:

@@ -34,13 +34,18 @@ FEED_COLUMNS = [
     "landed_at",
 ]
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+INSTANT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 READING_SCALE = 6
 
 
 def parse_instant(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` or with ``T`` as separator, read as a UTC wall-clock time."""
-    normalized = F.regexp_replace(F.trim(text), "^([0-9]{4}-[0-9]{2}-[0-9]{2})T", "$1 ")
-    return F.try_to_timestamp(F.concat(normalized, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
+    """``yyyy-MM-dd HH:mm:ss`` or with ``T`` as separator, read as a UTC wall-clock time.
+
+    The shape is checked with a pattern; the cast then reads the text with
+    an explicit UTC zone, so the session time zone does not matter.
+    """
+    t = F.trim(text)
+    return F.when(t.rlike(INSTANT_SHAPE), F.concat(t, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_plain_decimal(text: Column) -> Column:

@@ -14,7 +14,7 @@ from gridmix.operators import register as reg
 from gridmix.plans.feed import feed_dedup_latest
 from gridmix.plans.generation import fact_table
 from gridmix.session import work_dir
-from gridmix.sources.tables_io import materialised, read_if_exists, write_table, written
+from gridmix.sources.tables_io import read_if_exists, remove_staging, staged, write_table, written
 from gridmix.tables import LOAD_FEED, PLANT_REGISTER, read_table
 
 log = logging.getLogger(__name__)
@@ -40,8 +40,9 @@ def upsert_plant_dimension(spark: SparkSession, register: DataFrame, path: str)
             counts["unreadable_capacity"],
             counts["unreadable_date"],
         )
-    merged = materialised(reg.upsert_plants(read_if_exists(spark, path), register))
+    merged, staging = staged(reg.upsert_plants(read_if_exists(spark, path), register), "plant-dimension-staging")
     write_table(merged, path)
+    remove_staging(spark, staging)
     return spark.read.parquet(path).select(*reg.PLANT_COLUMNS)
 
 

@@ -6,8 +6,9 @@ merged with ``max(struct(order...))`` per key (the latest landing wins, then
 the greater value) and rewritten with dynamic partition overwrite. The
 merge is commutative and idempotent, so merging batches in any order, or
 merging one batch twice, gives the same table; a batch replayed after a
-failure changes nothing. The merged rows are checkpointed before they
-replace the months they were read from.
+failure changes nothing. The merged rows are staged as a table before they
+replace the months they were read from; the touched months (at most one
+per calendar month, a bounded list) are returned to the caller.
 """
 
 from __future__ import annotations
@@ -18,28 +19,36 @@ from pyspark.sql import functions as F
 from gridmix.operators import feed as feed_ops
 from gridmix.operators import load as load_ops
 from gridmix.operators.feed import latest_per_key
-from gridmix.sources.tables_io import materialised, overwrite_partitions, read_if_exists
+from gridmix.sources.tables_io import overwrite_partitions, read_partitions, remove_staging, staged
 
 PERIOD = "period"
 
 
 def merge_latest(
     spark: SparkSession, incoming: DataFrame, target: str, keys: list[str], order: list[str], columns: list[str]
-) -> DataFrame:
-    """Upsert ``incoming`` (with a ``period`` column) into ``target``; returns the touched months."""
+) -> list:
+    """Upsert ``incoming`` (with a ``period`` column) into ``target``; returns the touched months.
+
+    Only the folders of the touched months are read, so the cost of a merge
+    follows the batch, not the size of the table.
+    """
     all_columns = columns + [PERIOD]
-    fresh = latest_per_key(incoming.select(*all_columns), keys, order, all_columns)
-    touched = fresh.select(PERIOD).distinct()
-    current = read_if_exists(spark, target)
-    if current is not None:
-        current_rows = current.join(F.broadcast(touched), PERIOD, "left_semi").select(*all_columns)
-        fresh = latest_per_key(current_rows.unionByName(fresh), keys, order, all_columns)
-    merged = materialised(fresh)
-    overwrite_partitions(merged, target, [PERIOD])
-    return merged.select(PERIOD).distinct()
-
-
-def merge_readings(spark: SparkSession, readings: DataFrame, target: str) -> DataFrame:
+    fresh = latest_per_key(incoming.select(*all_columns), keys, order, all_columns).persist()
+    try:
+        months = sorted(r[PERIOD] for r in fresh.select(PERIOD).distinct().collect())
+        current = read_partitions(spark, target, PERIOD, months)
+        merged = fresh
+        if current is not None:
+            merged = latest_per_key(current.select(*all_columns).unionByName(fresh), keys, order, all_columns)
+        rows, staging = staged(merged, "merge-staging")
+        overwrite_partitions(rows, target, [PERIOD])
+        remove_staging(spark, staging)
+    finally:
+        fresh.unpersist()
+    return months
+
+
+def merge_readings(spark: SparkSession, readings: DataFrame, target: str) -> list:
     """Upsert generation readings keyed by (plant, instant) into ``target``."""
     return merge_latest(
         spark,
@@ -51,7 +60,7 @@ def merge_readings(spark: SparkSession, readings: DataFrame, target: str) -> Dat
     )
 
 
-def merge_daily_load(spark: SparkSession, daily: DataFrame, target: str) -> DataFrame:
+def merge_daily_load(spark: SparkSession, daily: DataFrame, target: str) -> list:
     """Upsert clean daily load keyed by (area, day) into ``target``."""
     with_period = daily.withColumn(PERIOD, F.to_date(F.date_trunc("month", F.col("day"))))
     return merge_latest(
@@ -64,12 +73,18 @@ def merge_daily_load(spark: SparkSession, daily: DataFrame, target: str) -> Data
     )
 
 
-def read_months(spark: SparkSession, target: str, months: DataFrame) -> DataFrame:
-    """The rows of ``target`` in the given months (a semi-join that prunes partitions)."""
-    return spark.read.parquet(target).join(F.broadcast(months), PERIOD, "left_semi")
+def read_months(spark: SparkSession, target: str, months: list) -> DataFrame:
+    """The rows of ``target`` in the given months, read from their folders only."""
+    rows = read_partitions(spark, target, PERIOD, months)
+    if rows is None:
+        raise FileNotFoundError(f"no month of {months} exists in {target}")
+    return rows
+
+
+def merge_window(spark: SparkSession, feed_batch: DataFrame, target: str) -> list:
+    """Merge one landed window of the generation feed into the clean readings table at ``target``."""
+    return merge_readings(spark, feed_ops.clean_readings(feed_batch), target)
 
 
-def merge_window(spark: SparkSession, feed_batch: DataFrame, target: str) -> DataFrame:
-    """Merge one landed window of the generation feed into the clean readings table."""
-    merge_readings(spark, feed_ops.clean_readings(feed_batch), target)
+def clean_readings_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*feed_ops.READING_COLUMNS)

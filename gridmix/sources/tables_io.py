@@ -14,7 +14,7 @@ import logging
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmix.session import checkpoint_root
+from gridmix.session import work_dir
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,40 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def materialised(df: DataFrame) -> DataFrame:
-    """Rows saved in the shared checkpoint folder, with no lineage back to their inputs."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The paths among ``paths`` that exist (metadata calls only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        if hp.getFileSystem(conf).exists(hp):
+            found.append(p)
+    return found
+
+
+def read_partitions(spark: SparkSession, table: str, column: str, values: list) -> DataFrame | None:
+    """Rows of the given partitions of ``table`` (``column=value`` folders), without listing the others."""
+    paths = existing_paths(spark, [f"{table.rstrip('/')}/{column}={v}" for v in values])
+    if not paths:
+        return None
+    return spark.read.option("basePath", table).parquet(*paths)
+
+
+def staged(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once to a new folder under the shared checkpoint root and read it back.
+
+    The result has no lineage back to the inputs of ``df``, so it can
+    replace the table it was computed from. Returns the rows and the folder.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that :func:`staged` created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

@@ -38,9 +38,21 @@ def file_stream(spark: SparkSession, source: str, files_per_batch: int | None =
 
 
 def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now, in micro-batches, then stop; progress is saved in ``checkpoint``."""
+    """Process everything available now, in micro-batches, then stop; progress is saved in ``checkpoint``.
+
+    Each micro-batch is persisted while ``handle`` writes its outputs, so
+    the batch is read from the source once however many outputs it feeds.
+    """
+
+    def persisted(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(persisted)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -54,7 +66,7 @@ def _side_output(df: DataFrame, path: str, batch_id: int) -> None:
     overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
 
 
-def refresh_monthly(spark: SparkSession, readings: str, months: DataFrame, target: str) -> None:
+def refresh_monthly(spark: SparkSession, readings: str, months: list, target: str) -> None:
     """Recompute the monthly rollup of the given months from the readings table."""
     rows = read_months(spark, readings, months).select(*feed_ops.READING_COLUMNS)
     overwrite_partitions(feed_ops.monthly_rollup(rows), target, ["period"])
@@ -76,7 +88,8 @@ def stream_feed_monthly(
         late = F.col("landed_at") > F.col("instant") + F.expr(f"INTERVAL {late_after_days} DAYS")
         _side_output(readings.where(late), f"{out}/late", batch_id)
         months = merge_readings(s, readings.where(~late), f"{out}/readings")
-        refresh_monthly(s, f"{out}/readings", months, f"{out}/monthly")
+        if months:
+            refresh_monthly(s, f"{out}/readings", months, f"{out}/monthly")
 
     run_until_caught_up(file_stream(spark, source, files_per_batch), handle, checkpoint)
     columns = ["period", "year", "month", "quarter", "source", "subsystem", "mwmed", "plants", "readings"]
@@ -106,8 +119,9 @@ def stream_load_monthly(
         s = batch.sparkSession
         _side_output(load_ops.rejected_load(batch), f"{out}/quarantine", batch_id)
         months = merge_daily_load(s, load_ops.daily_clean(batch), f"{out}/daily")
-        daily = read_months(s, f"{out}/daily", months).select(*load_ops.DAILY_COLUMNS)
-        overwrite_partitions(load_ops.monthly_load(daily), f"{out}/monthly", ["period"])
+        if months:
+            daily = read_months(s, f"{out}/daily", months).select(*load_ops.DAILY_COLUMNS)
+            overwrite_partitions(load_ops.monthly_load(daily), f"{out}/monthly", ["period"])
 
     run_until_caught_up(file_stream(spark, source, files_per_batch), handle, checkpoint)
     return spark.read.parquet(f"{out}/monthly").select("period", "subsystem", "load_mwmed", "areas", "days")
