@@ -3,13 +3,25 @@
 import pytest
 
 from compare import compare, duck
-from gridmix.plans import assets, assets_sql, dashboard, dashboard_sql, feed, feed_sql, generation, generation_sql
+from gridmix.plans import (
+    assets,
+    assets_sql,
+    batch,
+    batch_sql,
+    dashboard,
+    dashboard_sql,
+    feed,
+    feed_sql,
+    generation,
+    generation_sql,
+)
 
 CASES = [
     *[(generation, name, sql) for name, sql in generation_sql.SQL_BY_JOB.items()],
     *[(dashboard, name, sql) for name, sql in dashboard_sql.SQL_BY_JOB.items()],
     *[(feed, name, sql) for name, sql in feed_sql.SQL_BY_JOB.items()],
     *[(assets, name, sql) for name, sql in assets_sql.SQL_BY_JOB.items()],
+    *[(batch, name, sql) for name, sql in batch_sql.SQL_BY_JOB.items()],
 ]
 
 
