@@ -2,14 +2,15 @@
 
 Each request names a year range, months and sources. Instead of filtering
 the fact table once per request (or theta-joining requests to rows), the
-fact table is first reduced to a cube of exact energy per (year, month,
-source): its size depends on the calendar and the source list, not on the
-number of plants or readings. Each request expands to the (year, month)
-cells it selects, clamped to the years present, and meets the cube in an
-equi-join on (year, month); the adaptive planner broadcasts the cube when
-its measured size allows, and shuffles both sides otherwise. The figures
-per request are then the keyed headline aggregate shared with single
-slices.
+fact table is first reduced to a month profile: one row per (year,
+source) with its exact energy in each of the twelve months. Its size
+depends on the calendar and the source list, not on the number of plants
+or readings, and it is written once as a table. Each request expands to
+the years it selects, clamped to the years present, meets the profile in
+an equi-join on year (broadcast when the profile's counted size is within a
+fixed bound, shuffled otherwise) and sums its months from the array with
+built-in higher-order functions. The figures per request are then the
+keyed headline aggregate shared with single slices.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gridmix.functions.numeric import dsum
 from gridmix.operators.slices import ANNUAL_KEYS, headline_figures, headline_texts
+from gridmix.sources.tables_io import staged
 
 REQUEST_FIGURES = [
     "latest_year",
@@ -57,41 +59,74 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def request_cells(parsed: DataFrame, cube: DataFrame) -> DataFrame:
-    """The cube cells inside each request's slice, keyed by request_id."""
-    lo_year = cube.agg(F.min("year")).scalar()
-    hi_year = cube.agg(F.max("year")).scalar()
-    lo = F.greatest(F.col("first_year"), lo_year)
-    hi = F.least(F.col("last_year"), hi_year)
+# Largest month profile (one row per year and source) that is broadcast to the requests.
+BROADCAST_PROFILE_ROWS = 1_000_000
+ZERO = "CAST(0 AS DECIMAL(38,2))"
+
+
+def month_profile(cube: DataFrame) -> DataFrame:
+    """One row per (year, source) with its exact energy in each calendar month (NULL when absent).
+
+    Built from the energy cube; each group gathers at most twelve cells.
+    """
+    cells = F.map_from_entries(F.collect_list(F.struct("month", "_g")))
+    grouped = cube.groupBy("year", "source", "source_type", "is_renewable").agg(cells.alias("_cells"))
+    months = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda m: F.try_element_at(F.col("_cells"), m))
+    return grouped.select("year", "source", "source_type", "is_renewable", months.alias("_months"))
+
+
+def request_annual(parsed: DataFrame, profile: DataFrame) -> DataFrame:
+    """Exact energy per request, year and source inside each request's slice.
+
+    ``profile`` should be materialised (a staged table): its year bounds and
+    row count are read in one small job. Requested years are clamped to the
+    years present, so a range such as [1900, 3000] expands to the data's
+    years only. Each (request, year) meets the profile rows of that year in
+    an equi-join; the profile is broadcast when its row count is within
+    ``BROADCAST_PROFILE_ROWS``, otherwise both sides are shuffled on year.
+    The selected months are then summed from the month array, and a source
+    with no row in any selected month is left out.
+    """
+    bounds = profile.agg(F.min("year").alias("lo"), F.max("year").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if bounds is None or bounds["n"] == 0:
+        return parsed.select(
+            "request_id", "first_year", *[F.lit(None).alias(c) for c in ANNUAL_KEYS], F.lit(None).alias("_g")
+        ).where(F.lit(False))
+    lo = F.greatest(F.col("first_year"), F.lit(bounds["lo"]))
+    hi = F.least(F.col("last_year"), F.lit(bounds["hi"]))
     years = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
-    wanted = parsed.select("request_id", "first_year", "source_list", "month_numbers", F.explode(years).alias("year")).select(
-        "request_id", "first_year", "source_list", "year", F.explode(F.array_distinct("month_numbers")).alias("month")
+    wanted = parsed.select("request_id", "first_year", "source_list", "month_numbers", F.explode(years).alias("year"))
+    side = F.broadcast(profile) if bounds["n"] <= BROADCAST_PROFILE_ROWS else profile.hint("shuffle_hash")
+    joined = wanted.join(side, "year").where(
+        (F.size("source_list") == 0) | F.array_contains("source_list", F.col("source"))
     )
-    joined = wanted.join(cube, ["year", "month"])
-    return joined.where((F.size("source_list") == 0) | F.array_contains("source_list", F.col("source")))
+    picked = F.filter(
+        F.transform(F.array_distinct("month_numbers"), lambda m: F.try_element_at(F.col("_months"), m)),
+        lambda v: v.isNotNull(),
+    )
+    total = F.aggregate(picked, F.expr(ZERO), lambda acc, v: acc + v)
+    return joined.where(F.size(picked) > 0).select("request_id", "first_year", *ANNUAL_KEYS, total.alias("_g"))
+
+
+def staged_profile(fact: DataFrame) -> DataFrame:
+    """The month profile written once as a table, so every use reads the same small file."""
+    profile, _ = staged(month_profile(energy_cube(fact)), "request-month-profile")
+    return profile
 
 
 def request_figures(fact: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per request with the headline figures of its slice, NULL when the slice is empty."""
-    return answer_requests(energy_cube(fact), requests)
+    return answer_requests(staged_profile(fact), requests)
 
 
-def answer_requests(cube: DataFrame, requests: DataFrame) -> DataFrame:
-    """As :func:`request_figures`, from an energy cube built beforehand."""
-    parsed = parse_requests(requests)
-    cells = request_cells(parsed, cube)
-    annual = cells.groupBy("request_id", "first_year", *ANNUAL_KEYS).agg(F.sum("_g").alias("_g"))
-    figures = headline_figures(annual, ["request_id"], F.col("first_year"))
+def answer_requests(profile: DataFrame, requests: DataFrame) -> DataFrame:
+    """As :func:`request_figures`, from a materialised month profile."""
+    figures = headline_figures(request_annual(parse_requests(requests), profile), ["request_id"], F.col("first_year"))
     answered = requests.select("request_id").join(figures, "request_id", "left")
-    return answered.select(
-        "request_id", F.col("latest_year").isNotNull().alias("matched"), *REQUEST_FIGURES
-    )
+    return answered.select("request_id", F.col("latest_year").isNotNull().alias("matched"), *REQUEST_FIGURES)
 
 
 def request_texts(fact: DataFrame, requests: DataFrame) -> DataFrame:
     """The KPI and insight texts of every request whose slice has rows."""
-    parsed = parse_requests(requests)
-    cells = request_cells(parsed, energy_cube(fact))
-    annual = cells.groupBy("request_id", "first_year", *ANNUAL_KEYS).agg(F.sum("_g").alias("_g"))
-    figures = headline_figures(annual, ["request_id"], F.col("first_year"))
+    figures = headline_figures(request_annual(parse_requests(requests), staged_profile(fact)), ["request_id"], F.col("first_year"))
     return headline_texts(figures, ["request_id"])

@@ -1,7 +1,7 @@
 """Answering dashboard requests continuously as they arrive.
 
-The fact table is fixed during a run, so its energy cube is computed once
-and staged as a table; each micro-batch of requests is answered against it and
+The fact table is fixed during a run, so its month profile is computed
+once and staged as a table; each micro-batch of requests is answered against it and
 written to the answers table under its batch id with overwrite. A batch
 replayed after a failure replaces its own answers, so every request is
 answered exactly once in the final table.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmix.operators.requests import answer_requests, energy_cube
+from gridmix.operators.requests import answer_requests, energy_cube, month_profile
 from gridmix.sources.tables_io import overwrite_partitions, staged
 from gridmix.streaming.feeds import file_stream, run_until_caught_up
 
@@ -20,10 +20,10 @@ from gridmix.streaming.feeds import file_stream, run_until_caught_up
 def stream_request_answers(
     spark: SparkSession, fact: DataFrame, source: str, out: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    cube, _ = staged(energy_cube(fact), "request-cube")
+    profile, _ = staged(month_profile(energy_cube(fact)), "request-month-profile")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        answers = answer_requests(cube, batch).withColumn("batch_id", F.lit(batch_id))
+        answers = answer_requests(profile, batch).withColumn("batch_id", F.lit(batch_id))
         overwrite_partitions(answers, f"{out}/answers", ["batch_id"])
 
     run_until_caught_up(file_stream(spark, source, files_per_batch), handle, checkpoint)
