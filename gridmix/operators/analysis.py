@@ -17,11 +17,12 @@ def regional_new_renewables_growth(fact: DataFrame, group: str = NEW_RENEWABLES_
     """Per subsystem: new-renewables energy in the first and last year of the fact table and the growth.
 
     ``share_of_growth_pct`` is the subsystem's part of the summed growth of
-    all subsystems. Bounds and the summed growth are one-row aggregates used
-    as scalar subqueries, so no window spans the whole result.
+    all subsystems. The year bounds are one small aggregate read before the
+    main job (two numbers), so the fact table is scanned once for the sums;
+    the summed growth is a window over the few per-subsystem rows.
     """
-    first_year = fact.agg(F.min("year")).scalar()
-    last_year = fact.agg(F.max("year")).scalar()
+    bounds = fact.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()
+    first_year, last_year = F.lit(bounds["lo"]).cast("int"), F.lit(bounds["hi"]).cast("int")
     rows = fact.where(
         (F.col("source_group") == group) & F.col("subsystem").isNotNull() & F.col("year").isNotNull()
     )
@@ -30,12 +31,12 @@ def regional_new_renewables_growth(fact: DataFrame, group: str = NEW_RENEWABLES_
         F.coalesce(dsum(F.when(F.col("year") == first_year, F.col("gwh"))), zero).alias("_f"),
         F.coalesce(dsum(F.when(F.col("year") == last_year, F.col("gwh"))), zero).alias("_l"),
     )
-    total_growth = per.agg(F.sum(F.col("_l") - F.col("_f"))).scalar()
+    total_growth = F.sum(F.col("_l") - F.col("_f")).over(Window.partitionBy())
     f, l = dbl("_f"), dbl("_l")
     return per.select(
         "subsystem",
-        first_year.cast("int").alias("first_year"),
-        last_year.cast("int").alias("last_year"),
+        first_year.alias("first_year"),
+        last_year.alias("last_year"),
         f.alias("first_gwh"),
         l.alias("last_gwh"),
         half_even((F.try_divide(l, f) - 1.0) * 100.0, 1).alias("growth_pct"),

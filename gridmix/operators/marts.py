@@ -144,14 +144,17 @@ def latest_period(fact: DataFrame, year_col: str = "year") -> DataFrame:
 def calendar_grid(fact: DataFrame) -> DataFrame:
     """One row per calendar month and (source, subsystem) series; NULL gwh where unobserved.
 
-    The months run from the smallest to the largest period of the input.
-    Each series key generates its own month sequence (no cross join), and
-    the observed cells are attached by an equi-join.
+    The months run from the smallest to the largest period of the input
+    (one small aggregate, read before the job). Each series key generates
+    its own month sequence (no cross join), and the observed cells are
+    attached by an equi-join.
     """
     obs = fact.where(F.col("period").isNotNull() & F.col("source").isNotNull() & F.col("subsystem").isNotNull())
     cells = obs.groupBy("period", "source", "subsystem").agg(dsum(ENERGY).alias("_gwh"))
-    bounds = obs.agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
-    months = F.sequence(bounds.select("lo").scalar(), bounds.select("hi").scalar(), F.expr("INTERVAL 1 MONTH"))
+    bounds = obs.agg(F.min("period").alias("lo"), F.max("period").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return obs.select("period", "source", "subsystem", F.lit(None).cast("double").alias("gwh")).where(F.lit(False))
+    months = F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]), F.expr("INTERVAL 1 MONTH"))
     grid = obs.select("source", "subsystem").distinct().select("source", "subsystem", F.explode(months).alias("period"))
     return grid.join(cells, ["period", "source", "subsystem"], "left").select(
         "period", "source", "subsystem", dbl("_gwh").alias("gwh")

@@ -95,8 +95,8 @@ def latest_ranking(annual: DataFrame) -> DataFrame:
     """Sources of the latest year ranked by energy; ties share a rank and leave a gap."""
     latest = annual.where(F.col("year") == annual.agg(F.max("year")).scalar())
     agg = latest.groupBy("source", "source_type").agg(dsum("total_gwh").alias("_s"))
-    grand_total = agg.agg(F.sum("_s")).scalar()
-    # rank = 1 + number of sources with a strictly greater sum
+    # one row per source of a single year: the total and the ranking run over those few rows
+    grand_total = F.sum("_s").over(Window.partitionBy())
     ranked = agg.withColumn("rank", F.rank().over(Window.orderBy(F.desc("_s"))))
     return ranked.select(
         "source",
