@@ -203,3 +203,42 @@ def reporting_plants(readings: DataFrame, relative_error: float = 0.01) -> DataF
         F.approx_count_distinct("id_usina", relative_error).cast("bigint").alias("plants"),
         F.count(F.lit(1)).alias("readings"),
     )
+
+
+def landing_quality(feed: DataFrame, late_after_days: int = 400) -> DataFrame:
+    """Data-quality report per landing window year.
+
+    records, rejected (any validation reason), repeated_records (copies of
+    an identical record beyond the first), corrected_keys (plant-instants
+    whose valid readings carry more than one value), late_readings (valid
+    readings landed more than ``late_after_days`` after their instant) and
+    mean_delay_days (mean days from instant to landing over valid readings).
+
+    Records are first grouped by all their columns, so repeated copies are
+    combined map-side; both reports read that one grouped shuffle.
+    """
+    tagged = with_parsed(feed)
+    copies = tagged.groupBy(*tagged.columns).agg(F.count(F.lit(1)).alias("_n"))
+    valid = F.col("reason").isNull()
+    delay_days = (F.unix_micros("landed_at") - F.unix_micros("instant")) / 86_400_000_000.0
+    late = valid & (F.col("landed_at") > F.col("instant") + F.expr(f"INTERVAL {late_after_days} DAYS"))
+    n = F.col("_n")
+    per_year = copies.groupBy("ano").agg(
+        F.sum(n).alias("records"),
+        F.coalesce(F.sum(F.when(~valid, n)), F.lit(0)).alias("rejected"),
+        F.sum(n - 1).alias("repeated_records"),
+        F.coalesce(F.sum(F.when(late, n)), F.lit(0)).alias("late_readings"),
+        F.try_divide(F.sum(F.when(valid, delay_days * n)), F.sum(F.when(valid, n))).alias("mean_delay_days"),
+    )
+    values = copies.where(valid).groupBy("ano", "id_usina", "instant").agg(F.count_distinct("mw").alias("_values"))
+    corrected = values.groupBy("ano").agg(F.count(F.when(F.col("_values") > 1, 1)).alias("corrected_keys"))
+    report = per_year.join(corrected, "ano", "left")
+    return report.select(
+        "ano",
+        F.col("records").cast("bigint"),
+        F.col("rejected").cast("bigint"),
+        F.col("repeated_records").cast("bigint"),
+        F.coalesce(F.col("corrected_keys"), F.lit(0)).cast("bigint").alias("corrected_keys"),
+        F.col("late_readings").cast("bigint"),
+        "mean_delay_days",
+    )

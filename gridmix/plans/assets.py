@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmix.functions.numeric import half_even, ratio_pct
+from gridmix.functions.numeric import half_even, half_even_exact, ratio_pct
 from gridmix.operators import feed as feed_ops
 from gridmix.operators import load as load_ops
 from gridmix.operators import register as reg
@@ -125,3 +125,26 @@ def renewable_coverage_of_load(spark: SparkSession, root: str) -> DataFrame:
         half_even(ratio_pct("renewable_gwh", "load_gwh"), 2).alias("coverage_pct"),
     )
 
+
+
+def subsystem_exchange_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and subsystem: how much energy the subsystem exported (positive) or imported.
+
+    From the monthly balance of feed generation minus load, over the months
+    where both are known: months, exporting months, the mean balance in MW
+    and the net energy in GWh (each month counted as 720 hours, 2 decimals).
+    """
+    balance = generation_load_balance(spark, root).where(F.col("balance_mw").isNotNull())
+    per = balance.groupBy(F.year("period").alias("year"), "subsystem").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.count(F.when(F.col("balance_mw") > 0, 1)).alias("exporting_months"),
+        F.sum(F.col("balance_mw").cast("decimal(20,2)")).alias("_b"),
+    )
+    return per.select(
+        "year",
+        "subsystem",
+        "months",
+        "exporting_months",
+        (F.col("_b").cast("double") / F.col("months")).alias("mean_balance_mw"),
+        half_even_exact(F.col("_b") * 720 / 1000, 2).alias("net_export_gwh"),
+    )

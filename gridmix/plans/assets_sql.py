@@ -88,6 +88,13 @@ ren AS (SELECT year, subsystem, CAST(sum(CAST(gwh AS DECIMAL(18,2))) AS DOUBLE)
 SELECT year, subsystem, renewable_gwh, load_gwh, {he('renewable_gwh / nullif(load_gwh, 0) * 100', 2)} AS coverage_pct
 FROM ren JOIN annual_load USING (year, subsystem)"""
 
+SUBSYSTEM_EXCHANGE_TREND = f"""WITH b AS ({GENERATION_LOAD_BALANCE})
+SELECT CAST(year(period) AS INTEGER) AS year, subsystem, count(*) AS months,
+  count(*) FILTER (WHERE balance_mw > 0) AS exporting_months,
+  CAST(sum(CAST(balance_mw AS DECIMAL(20,2))) AS DOUBLE) / count(*) AS mean_balance_mw,
+  CAST(round_even(sum(CAST(balance_mw AS DECIMAL(20,2))) * 720 / 1000, 2) AS DOUBLE) + 0.0 AS net_export_gwh
+FROM b WHERE balance_mw IS NOT NULL GROUP BY ALL"""
+
 SQL_BY_JOB = {
     "register_latest_snapshot": REGISTER_LATEST_SNAPSHOT,
     "register_history": REGISTER_HISTORY,
@@ -100,4 +107,5 @@ SQL_BY_JOB = {
     "load_peak_day": LOAD_PEAK_DAY,
     "generation_load_balance": GENERATION_LOAD_BALANCE,
     "renewable_coverage_of_load": RENEWABLE_COVERAGE_OF_LOAD,
+    "subsystem_exchange_trend": SUBSYSTEM_EXCHANGE_TREND,
 }

@@ -90,3 +90,8 @@ def top_plants_by_generation(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_reporting_plants(spark: SparkSession, root: str) -> DataFrame:
     return ops.reporting_plants(ops.clean_readings(feed_table(spark, root)))
+
+
+def feed_landing_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing window year: rejected, repeated, corrected and late feed records."""
+    return ops.landing_quality(feed_table(spark, root))

@@ -61,6 +61,20 @@ APPROX_REPORTING_PLANTS = f"""WITH {PARSED}
 SELECT strftime(instant, '%Y-%m') AS year_month, source, count(DISTINCT id_usina) AS plants, count(*) AS readings
 FROM readings GROUP BY ALL"""
 
+FEED_LANDING_QUALITY = f"""WITH {PARSED},
+copies AS (SELECT *, count(*) AS n FROM tagged GROUP BY ALL),
+per_year AS (SELECT ano, sum(n) AS records, coalesce(sum(n) FILTER (WHERE reason IS NOT NULL), 0) AS rejected,
+  sum(n - 1) AS repeated_records,
+  coalesce(sum(n) FILTER (WHERE reason IS NULL AND landed_at > instant + INTERVAL 400 DAY), 0) AS late_readings,
+  sum((epoch_us(landed_at) - epoch_us(instant)) / 86400000000.0 * n) FILTER (WHERE reason IS NULL)
+    / sum(n) FILTER (WHERE reason IS NULL) AS mean_delay_days FROM copies GROUP BY ano),
+keys AS (SELECT ano, id_usina, instant, count(DISTINCT mw) AS v FROM copies WHERE reason IS NULL GROUP BY ALL),
+corrected AS (SELECT ano, count(*) FILTER (WHERE v > 1) AS corrected_keys FROM keys GROUP BY ano)
+SELECT p.ano, CAST(records AS BIGINT) AS records, CAST(rejected AS BIGINT) AS rejected,
+  CAST(repeated_records AS BIGINT) AS repeated_records, CAST(coalesce(corrected_keys, 0) AS BIGINT) AS corrected_keys,
+  CAST(late_readings AS BIGINT) AS late_readings, mean_delay_days
+FROM per_year p LEFT JOIN corrected c USING (ano)"""
+
 SQL_BY_JOB = {
     "feed_clean_readings": FEED_CLEAN_READINGS,
     "feed_quarantine": FEED_QUARANTINE,
@@ -69,6 +83,7 @@ SQL_BY_JOB = {
     "feed_annual_by_source": FEED_ANNUAL_BY_SOURCE,
     "plant_monthly_generation": PLANT_MONTHLY_GENERATION,
     "top_plants_by_generation": TOP_PLANTS_BY_GENERATION,
+    "feed_landing_quality": FEED_LANDING_QUALITY,
 }
 
 APPROXIMATE_SQL_BY_JOB = {"approx_reporting_plants": APPROX_REPORTING_PLANTS}

@@ -101,3 +101,18 @@ def test_load_daily_keeps_latest_and_months_average_days(spark):
     assert (m.load_mwmed, m.areas, m.days, m.subsystem) == (21.0, 2, 3, "Sudeste/Centro-Oeste")
     peak = load.peak_day(daily).first()
     assert (peak.peak_day, peak.peak_mw, peak.areas) == (dt.date(2020, 1, 2), 20.0, 1)
+
+
+def test_landing_quality_counts(spark):
+    late_landing = dt.datetime(2021, 3, 1)
+    rows = [
+        rec(1, "2020-01-01 00:00:00", "SE", None, "SOLAR", "1.0", T0),
+        rec(1, "2020-01-01 00:00:00", "SE", None, "SOLAR", "1.0", T0),
+        rec(1, "2020-01-01 00:00:00", "SE", None, "SOLAR", "2.0", T1),
+        rec(2, "2020-01-01 00:00:00", "SE", None, "SOLAR", "n/a", T0),
+        rec(3, "2020-01-01 00:00:00", "SE", None, "SOLAR", "4.0", late_landing),
+    ]
+    r = feed.landing_quality(spark.createDataFrame(rows, FEED)).first()
+    assert (r.ano, r.records, r.rejected, r.repeated_records, r.corrected_keys, r.late_readings) == (2020, 5, 1, 1, 1, 1)
+    delays = [(T0 - dt.datetime(2020, 1, 1)).days] * 2 + [(T1 - dt.datetime(2020, 1, 1)).days, (late_landing - dt.datetime(2020, 1, 1)).days]
+    assert abs(r.mean_delay_days - sum(delays) / 4) < 1e-9
