@@ -113,6 +113,7 @@ def test_landing_quality_counts(spark):
         rec(3, "2020-01-01 00:00:00", "SE", None, "SOLAR", "4.0", late_landing),
     ]
     r = feed.landing_quality(spark.createDataFrame(rows, FEED)).first()
-    assert (r.ano, r.records, r.rejected, r.repeated_records, r.corrected_keys, r.late_readings) == (2020, 5, 1, 1, 1, 1)
+    # T1 and the last landing are both more than 400 days after 2020-01-01
+    assert (r.ano, r.records, r.rejected, r.repeated_records, r.corrected_keys, r.late_readings) == (2020, 5, 1, 1, 1, 2)
     delays = [(T0 - dt.datetime(2020, 1, 1)).days] * 2 + [(T1 - dt.datetime(2020, 1, 1)).days, (late_landing - dt.datetime(2020, 1, 1)).days]
     assert abs(r.mean_delay_days - sum(delays) / 4) < 1e-9
