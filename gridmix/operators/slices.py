@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from gridmix.functions.labels import SOLAR, WIND, month_label
 from gridmix.functions.numeric import dbl, dsum, guarded_growth_pct, half_even, mean_of, ratio_pct
 from gridmix.functions.text import fixed, signed
+from gridmix.sources.tables_io import staged
 
 
 @dataclass(frozen=True)
@@ -65,11 +66,21 @@ def slice_filter(fact: DataFrame, selection: Slice) -> DataFrame:
 
 
 ANNUAL_KEYS = ["year", "source", "source_type", "is_renewable"]
+CELL_KEYS = ["year", "month", "source", "source_type", "is_renewable"]
 
 
-def _annual_exact(sliced: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Exact energy per key, year and source: the one aggregate every figure reads."""
-    return sliced.groupBy(*keys, *ANNUAL_KEYS).agg(dsum("gwh").alias("_g"))
+def slice_cells(sliced: DataFrame) -> DataFrame:
+    """Exact energy and row count per (year, month, source) of the slice.
+
+    Every panel of the dashboard is a further sum over these cells, so a
+    refresh reduces the slice's rows once; the panels only touch the cells.
+    """
+    return sliced.groupBy(*CELL_KEYS).agg(dsum("gwh").alias("_g"), F.count(F.lit(1)).alias("_n"))
+
+
+def _annual_exact(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Exact energy per key, year and source, from slice cells."""
+    return cells.groupBy(*keys, *ANNUAL_KEYS).agg(F.sum("_g").alias("_g"))
 
 
 def _shares(annual: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -77,36 +88,53 @@ def _shares(annual: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return annual.withColumn("share_pct", half_even(ratio_pct("_g", year_total), 2))
 
 
-def slice_annual(sliced: DataFrame) -> DataFrame:
-    """Energy per year and source in the slice, with the share of the slice's year."""
-    return _shares(_annual_exact(sliced)).select(*ANNUAL_KEYS, dbl("_g").alias("gwh"), "share_pct")
+def annual_panel(cells: DataFrame) -> DataFrame:
+    return _shares(_annual_exact(cells)).select(*ANNUAL_KEYS, dbl("_g").alias("gwh"), "share_pct")
 
 
-def slice_composition(sliced: DataFrame) -> DataFrame:
-    """Each source's energy and share over the whole selected period."""
-    by_source = sliced.groupBy("source").agg(dsum("gwh").alias("_g"))
-    total = by_source.agg(F.sum("_g")).scalar()
+def composition_panel(cells: DataFrame) -> DataFrame:
+    by_source = cells.groupBy("source").agg(F.sum("_g").alias("_g"))
+    # one row per source: the grand total is a window over those few rows
+    total = F.sum("_g").over(Window.partitionBy())
     return by_source.select("source", dbl("_g").alias("gwh"), half_even(ratio_pct("_g", total), 2).alias("share_pct"))
 
 
-def slice_mix_trend(sliced: DataFrame) -> DataFrame:
-    """Renewable share per year at one decimal; years with no renewable row are absent."""
-    by_year = sliced.groupBy("year").agg(
-        dsum(F.when(F.col("is_renewable"), F.col("gwh"))).alias("_r"), dsum("gwh").alias("_t")
+def mix_panel(cells: DataFrame) -> DataFrame:
+    by_year = cells.groupBy("year").agg(
+        F.sum(F.when(F.col("is_renewable"), F.col("_g"))).alias("_r"), F.sum("_g").alias("_t")
     )
     return by_year.where(F.col("_r").isNotNull()).select(
         "year", half_even(ratio_pct("_r", "_t"), 1).alias("renewable_pct")
     )
 
 
-def slice_seasonality(sliced: DataFrame) -> DataFrame:
-    """Unrounded mean energy of slice rows per calendar month and source, with the month label."""
-    stats = sliced.groupBy("month", "source").agg(dsum("gwh").alias("_s"), F.count(F.lit(1)).alias("_n"))
+def seasonality_panel(cells: DataFrame) -> DataFrame:
+    stats = cells.groupBy("month", "source").agg(F.sum("_g").alias("_s"), F.sum("_n").alias("_n"))
     return stats.select(
         "month", month_label(F.col("month")).alias("month_label"), "source", mean_of("_s", "_n").alias("avg_gwh")
     ).orderBy("month", "source")
 
 
+def slice_annual(sliced: DataFrame) -> DataFrame:
+    """Energy per year and source in the slice, with the share of the slice's year."""
+    return annual_panel(slice_cells(sliced))
+
+
+def slice_composition(sliced: DataFrame) -> DataFrame:
+    """Each source's energy and share over the whole selected period."""
+    return composition_panel(slice_cells(sliced))
+
+
+def slice_mix_trend(sliced: DataFrame) -> DataFrame:
+    """Renewable share per year at one decimal; years with no renewable row are absent."""
+    return mix_panel(slice_cells(sliced))
+
+
+def slice_seasonality(sliced: DataFrame) -> DataFrame:
+    """Unrounded mean energy of slice rows per calendar month and source, with the month label."""
+    return seasonality_panel(slice_cells(sliced))
+
+
 def _with_latest_year(annual: DataFrame, keys: Sequence[str]) -> DataFrame:
     if keys:
         return annual.withColumn("_latest", F.max("year").over(Window.partitionBy(*keys)))
@@ -161,7 +189,11 @@ def headline_figures(annual: DataFrame, keys: Sequence[str], start_year: Column)
 
 
 def _single(sliced: DataFrame, selection: Slice) -> DataFrame:
-    return headline_figures(_annual_exact(sliced), [], F.lit(selection.first_year))
+    return _headline_from_cells(slice_cells(sliced), selection)
+
+
+def _headline_from_cells(cells: DataFrame, selection: Slice) -> DataFrame:
+    return headline_figures(_annual_exact(cells), [], F.lit(selection.first_year))
 
 
 def slice_latest_totals(sliced: DataFrame, selection: Slice) -> DataFrame:
@@ -176,7 +208,7 @@ def endpoint_growth(sliced: DataFrame, selection: Slice) -> DataFrame:
     0.0 unless the start is positive; a source present at the start but not
     at the end gives -100. Neither annual nor compounded.
     """
-    annual = _annual_exact(sliced)
+    annual = _annual_exact(slice_cells(sliced))
     a = _with_latest_year(annual, [])
     start = selection.first_year
     per_source = a.groupBy("source").agg(
@@ -249,12 +281,14 @@ def dashboard_refresh(fact: DataFrame, selection: Slice) -> DataFrame:
 
     Rows are (panel, series, x, value, text): ``kpi`` and ``insight`` rows
     carry text; ``annual`` (energy per year and source, with the share in
-    ``share`` rows), ``composition``, ``renewable_mix`` and ``seasonality``
-    carry chart points. The slice aggregate is computed once per panel from
-    the pushed-down filter.
+    ``annual_share`` rows), ``composition``, ``renewable_mix`` and
+    ``seasonality`` carry chart points. The slice is reduced once to cells
+    of (year, month, source), which are staged as a small table; every panel
+    is built from those cells, so the fact table is scanned once per refresh
+    rather than once per panel.
     """
-    sliced = slice_filter(fact, selection)
-    texts = slice_summary(sliced, selection).select(
+    cells, _ = staged(slice_cells(slice_filter(fact, selection)), "dashboard-cells")
+    texts = headline_texts(_headline_from_cells(cells, selection)).select(
         F.col("kind").alias("panel"),
         F.col("position").cast("string").alias("series"),
         F.lit(None).cast("string").alias("x"),
@@ -268,12 +302,11 @@ def dashboard_refresh(fact: DataFrame, selection: Slice) -> DataFrame:
             value.cast("double").alias("value"), F.lit(None).cast("string").alias("text"),
         )
 
-    annual = slice_annual(sliced)
+    annual = annual_panel(cells)
     return (
         texts.unionByName(points(annual, "annual", F.col("source"), F.col("year"), F.col("gwh")))
         .unionByName(points(annual, "annual_share", F.col("source"), F.col("year"), F.col("share_pct")))
-        .unionByName(points(slice_composition(sliced), "composition", F.col("source"), F.lit(None), F.col("share_pct")))
-        .unionByName(points(slice_mix_trend(sliced), "renewable_mix", F.lit("renewable"), F.col("year"), F.col("renewable_pct")))
-        .unionByName(points(slice_seasonality(sliced), "seasonality", F.col("source"), F.col("month_label"), F.col("avg_gwh")))
+        .unionByName(points(composition_panel(cells), "composition", F.col("source"), F.lit(None), F.col("share_pct")))
+        .unionByName(points(mix_panel(cells), "renewable_mix", F.lit("renewable"), F.col("year"), F.col("renewable_pct")))
+        .unionByName(points(seasonality_panel(cells), "seasonality", F.col("source"), F.col("month_label"), F.col("avg_gwh")))
     )
-
