@@ -34,6 +34,7 @@ CSV_OPTIONS = {"sep": SEP, "encoding": "ISO-8859-1", "header": "true", "quote":
 
 
 def header_columns(spark: SparkSession, path: str) -> list[str]:
+    """Column names from the file's header line (only the first line is read)."""
     return spark.read.options(**CSV_OPTIONS).csv(path).columns
 
 
@@ -44,8 +45,13 @@ def field_count(line: F.Column) -> F.Column:
 
 
 def read_register_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Register rows of the CSV at ``path``; a missing file raises an error."""
-    columns = columns or REGISTER_COLUMNS
+    """Register rows of the CSV at ``path``; a missing file raises an error.
+
+    Columns are named by the header line unless ``columns`` is given; all
+    are text except ``id_usina`` (integer) and ``dat_atualizacao`` (a UTC
+    timestamp) when present.
+    """
+    columns = columns or header_columns(spark, path)
     schema = StructType([StructField(c, StringType()) for c in columns] + [StructField(CORRUPT, StringType())])
     raw = (
         spark.read.schema(schema)
