@@ -151,3 +151,23 @@ def plant_capacity_factor(plant_monthly: DataFrame, plants: DataFrame) -> DataFr
         "capacity_mw",
         F.try_divide(F.col("avg_mw"), F.col("capacity_mw")).alias("capacity_factor"),
     )
+
+
+def capacity_weighted_output(plant_factors: DataFrame, plants: DataFrame) -> DataFrame:
+    """Per year and registered source: how hard the fleet with known capacity is used.
+
+    Over plants with a positive registered capacity: plants, the sum of their
+    mean output in the year, the sum of their capacity, and the fleet
+    capacity factor (output over capacity). Reads the per-plant factors, so
+    the feed is reduced to one row per plant and year before this join.
+    """
+    known = plant_factors.where(F.col("capacity_mw") > 0).join(plants.select("id_usina", "source"), "id_usina")
+    per = known.groupBy("year", "source").agg(
+        F.count(F.lit(1)).alias("plants"),
+        F.sum("avg_mw").alias("output_mw"),
+        F.sum(F.col("capacity_mw").cast(f"decimal(24,{CAPACITY_SCALE})")).cast("double").alias("capacity_mw"),
+    )
+    return per.select(
+        "year", "source", "plants", "output_mw", "capacity_mw",
+        F.try_divide(F.col("output_mw"), F.col("capacity_mw")).alias("capacity_factor"),
+    )

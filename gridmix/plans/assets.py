@@ -74,6 +74,11 @@ def plant_capacity_factor(spark: SparkSession, root: str) -> DataFrame:
     return reg.plant_capacity_factor(monthly, plants(spark, root))
 
 
+def capacity_weighted_output(spark: SparkSession, root: str) -> DataFrame:
+    """Fleet output over installed capacity per year and registered source."""
+    return reg.capacity_weighted_output(plant_capacity_factor(spark, root), plants(spark, root))
+
+
 def daily_load(spark: SparkSession, root: str) -> DataFrame:
     return load_ops.daily_clean(load_table(spark, root))
 

@@ -44,6 +44,11 @@ py AS (SELECT id_usina, CAST(year(m) AS INTEGER) AS year, count(*) AS months, av
 SELECT py.id_usina, year, months, avg_mw, p.capacity_mw, avg_mw / nullif(p.capacity_mw, 0) AS capacity_factor
 FROM py JOIN plants p USING (id_usina)"""
 
+CAPACITY_WEIGHTED_OUTPUT = f"""WITH f AS ({PLANT_CAPACITY_FACTOR}), {PLANTS}
+SELECT year, p.source, count(*) AS plants, sum(f.avg_mw) AS output_mw, sum(f.capacity_mw) AS capacity_mw,
+  sum(f.avg_mw) / nullif(sum(f.capacity_mw), 0) AS capacity_factor
+FROM f JOIN plants p USING (id_usina) WHERE f.capacity_mw > 0 GROUP BY year, p.source"""
+
 DAILY = r"""parsed_load AS (SELECT *,
   CAST(coalesce(try_strptime(trim(din_instante), '%Y-%m-%d'), try_strptime(trim(din_instante), '%Y-%m-%dT%H:%M:%S')) AS DATE) AS day,
   CASE upper(trim(id_subsistema)) WHEN 'SE' THEN 'Sudeste/Centro-Oeste' WHEN 'S' THEN 'Sul'
@@ -108,4 +113,5 @@ SQL_BY_JOB = {
     "generation_load_balance": GENERATION_LOAD_BALANCE,
     "renewable_coverage_of_load": RENEWABLE_COVERAGE_OF_LOAD,
     "subsystem_exchange_trend": SUBSYSTEM_EXCHANGE_TREND,
+    "capacity_weighted_output": CAPACITY_WEIGHTED_OUTPUT,
 }
