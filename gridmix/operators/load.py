@@ -50,7 +50,12 @@ def rejected_load(load: DataFrame) -> DataFrame:
 
 def daily_clean(load: DataFrame) -> DataFrame:
     """One value per (area, day) among valid records: the last landed, then the greatest."""
-    valid = with_parsed(load).where(F.col("reason").isNull())
+    return daily_from_parsed(with_parsed(load))
+
+
+def daily_from_parsed(parsed: DataFrame) -> DataFrame:
+    """As :func:`daily_clean`, from records already parsed by :func:`with_parsed`."""
+    valid = parsed.where(F.col("reason").isNull())
     best = valid.groupBy("cod_areacarga", "day").agg(
         F.max(
             F.struct(

@@ -40,19 +40,11 @@ def file_stream(spark: SparkSession, source: str, files_per_batch: int | None =
 def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, in micro-batches, then stop; progress is saved in ``checkpoint``.
 
-    Each micro-batch is persisted while ``handle`` writes its outputs, so
-    the batch is read from the source once however many outputs it feeds.
+    Handlers persist the parsed rows of a micro-batch while they write its
+    outputs, so each batch is read and parsed once however many outputs it feeds.
     """
-
-    def persisted(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     query = (
-        stream.writeStream.foreachBatch(persisted)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -84,12 +76,15 @@ def stream_feed_monthly(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        readings = feed_ops.clean_readings(batch)
-        late = F.col("landed_at") > F.col("instant") + F.expr(f"INTERVAL {late_after_days} DAYS")
-        _side_output(readings.where(late), f"{out}/late", batch_id)
-        months = merge_readings(s, readings.where(~late), f"{out}/readings")
-        if months:
-            refresh_monthly(s, f"{out}/readings", months, f"{out}/monthly")
+        readings = feed_ops.clean_readings(batch).persist()
+        try:
+            late = F.col("landed_at") > F.col("instant") + F.expr(f"INTERVAL {late_after_days} DAYS")
+            _side_output(readings.where(late), f"{out}/late", batch_id)
+            months = merge_readings(s, readings.where(~late), f"{out}/readings")
+            if months:
+                refresh_monthly(s, f"{out}/readings", months, f"{out}/monthly")
+        finally:
+            readings.unpersist()
 
     run_until_caught_up(file_stream(spark, source, files_per_batch), handle, checkpoint)
     columns = ["period", "year", "month", "quarter", "source", "subsystem", "mwmed", "plants", "readings"]
@@ -103,8 +98,14 @@ def stream_feed_dedup(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        _side_output(feed_ops.quarantine(batch), f"{out}/quarantine", batch_id)
-        merge_readings(s, feed_ops.clean_readings(batch), f"{out}/readings")
+        parsed = feed_ops.with_parsed(batch).persist()
+        try:
+            rejected = parsed.where(F.col("reason").isNotNull()).select(*feed_ops.FEED_COLUMNS, "reason")
+            _side_output(rejected, f"{out}/quarantine", batch_id)
+            valid = parsed.where(F.col("reason").isNull()).select(*feed_ops.READING_COLUMNS)
+            merge_readings(s, valid, f"{out}/readings")
+        finally:
+            parsed.unpersist()
 
     run_until_caught_up(file_stream(spark, source, files_per_batch), handle, checkpoint)
     return spark.read.parquet(f"{out}/readings").select(*feed_ops.READING_COLUMNS)
@@ -117,11 +118,16 @@ def stream_load_monthly(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        _side_output(load_ops.rejected_load(batch), f"{out}/quarantine", batch_id)
-        months = merge_daily_load(s, load_ops.daily_clean(batch), f"{out}/daily")
-        if months:
-            daily = read_months(s, f"{out}/daily", months).select(*load_ops.DAILY_COLUMNS)
-            overwrite_partitions(load_ops.monthly_load(daily), f"{out}/monthly", ["period"])
+        parsed = load_ops.with_parsed(batch).persist()
+        try:
+            rejected = parsed.where(F.col("reason").isNotNull()).select(*batch.columns, "reason")
+            _side_output(rejected, f"{out}/quarantine", batch_id)
+            months = merge_daily_load(s, load_ops.daily_from_parsed(parsed), f"{out}/daily")
+            if months:
+                daily = read_months(s, f"{out}/daily", months).select(*load_ops.DAILY_COLUMNS)
+                overwrite_partitions(load_ops.monthly_load(daily), f"{out}/monthly", ["period"])
+        finally:
+            parsed.unpersist()
 
     run_until_caught_up(file_stream(spark, source, files_per_batch), handle, checkpoint)
     return spark.read.parquet(f"{out}/monthly").select("period", "subsystem", "load_mwmed", "areas", "days")
