@@ -13,6 +13,8 @@ per calendar month, a bounded list) are returned to the caller.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +27,21 @@ PERIOD = "period"
 
 
 def merge_latest(
-    spark: SparkSession, incoming: DataFrame, target: str, keys: list[str], order: list[str], columns: list[str]
+    spark: SparkSession,
+    incoming: DataFrame,
+    target: str,
+    keys: list[str],
+    order: list[str],
+    columns: list[str],
+    then: Callable[[DataFrame], None] | None = None,
 ) -> list:
     """Upsert ``incoming`` (with a ``period`` column) into ``target``; returns the touched months.
 
     Only the folders of the touched months are read, so the cost of a merge
-    follows the batch, not the size of the table.
+    follows the batch, not the size of the table. ``then`` receives the
+    merged rows of the touched months (all of them, not just the incoming
+    ones) while they are still staged, e.g. to refresh a rollup of those
+    months without reading the target again.
     """
     all_columns = columns + [PERIOD]
     fresh = latest_per_key(incoming.select(*all_columns), keys, order, all_columns).persist()
@@ -42,13 +53,17 @@ def merge_latest(
             merged = latest_per_key(current.select(*all_columns).unionByName(fresh), keys, order, all_columns)
         rows, staging = staged(merged, "merge-staging")
         overwrite_partitions(rows, target, [PERIOD])
+        if then is not None:
+            then(rows)
         remove_staging(spark, staging)
     finally:
         fresh.unpersist()
     return months
 
 
-def merge_readings(spark: SparkSession, readings: DataFrame, target: str) -> list:
+def merge_readings(
+    spark: SparkSession, readings: DataFrame, target: str, then: Callable[[DataFrame], None] | None = None
+) -> list:
     """Upsert generation readings keyed by (plant, instant) into ``target``."""
     return merge_latest(
         spark,
@@ -57,10 +72,13 @@ def merge_readings(spark: SparkSession, readings: DataFrame, target: str) -> lis
         ["id_usina", "instant"],
         ["landed_at", "mw"],
         feed_ops.READING_COLUMNS,
+        then,
     )
 
 
-def merge_daily_load(spark: SparkSession, daily: DataFrame, target: str) -> list:
+def merge_daily_load(
+    spark: SparkSession, daily: DataFrame, target: str, then: Callable[[DataFrame], None] | None = None
+) -> list:
     """Upsert clean daily load keyed by (area, day) into ``target``."""
     with_period = daily.withColumn(PERIOD, F.to_date(F.date_trunc("month", F.col("day"))))
     return merge_latest(
@@ -70,6 +88,7 @@ def merge_daily_load(spark: SparkSession, daily: DataFrame, target: str) -> list
         ["cod_areacarga", "day"],
         ["landed_at", "load_mw"],
         load_ops.DAILY_COLUMNS,
+        then,
     )
 
 

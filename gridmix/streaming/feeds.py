@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gridmix.operators import feed as feed_ops
 from gridmix.operators import load as load_ops
-from gridmix.plans.merge import merge_daily_load, merge_readings, read_months
+from gridmix.plans.merge import merge_daily_load, merge_readings
 from gridmix.sources.tables_io import overwrite_partitions
 
 LATE_AFTER_DAYS = 400
@@ -58,9 +58,9 @@ def _side_output(df: DataFrame, path: str, batch_id: int) -> None:
     overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
 
 
-def refresh_monthly(spark: SparkSession, readings: str, months: list, target: str) -> None:
-    """Recompute the monthly rollup of the given months from the readings table."""
-    rows = read_months(spark, readings, months).select(*feed_ops.READING_COLUMNS)
+def refresh_monthly(merged_months: DataFrame, target: str) -> None:
+    """Recompute the monthly rollup of the months whose merged readings are given."""
+    rows = merged_months.select(*feed_ops.READING_COLUMNS)
     overwrite_partitions(feed_ops.monthly_rollup(rows), target, ["period"])
 
 
@@ -80,9 +80,9 @@ def stream_feed_monthly(
         try:
             late = F.col("landed_at") > F.col("instant") + F.expr(f"INTERVAL {late_after_days} DAYS")
             _side_output(readings.where(late), f"{out}/late", batch_id)
-            months = merge_readings(s, readings.where(~late), f"{out}/readings")
-            if months:
-                refresh_monthly(s, f"{out}/readings", months, f"{out}/monthly")
+            merge_readings(
+                s, readings.where(~late), f"{out}/readings", then=lambda rows: refresh_monthly(rows, f"{out}/monthly")
+            )
         finally:
             readings.unpersist()
 
@@ -122,10 +122,11 @@ def stream_load_monthly(
         try:
             rejected = parsed.where(F.col("reason").isNotNull()).select(*batch.columns, "reason")
             _side_output(rejected, f"{out}/quarantine", batch_id)
-            months = merge_daily_load(s, load_ops.daily_from_parsed(parsed), f"{out}/daily")
-            if months:
-                daily = read_months(s, f"{out}/daily", months).select(*load_ops.DAILY_COLUMNS)
+            def refresh(rows: DataFrame) -> None:
+                daily = rows.select(*load_ops.DAILY_COLUMNS)
                 overwrite_partitions(load_ops.monthly_load(daily), f"{out}/monthly", ["period"])
+
+            merge_daily_load(s, load_ops.daily_from_parsed(parsed), f"{out}/daily", then=refresh)
         finally:
             parsed.unpersist()
 
