@@ -13,6 +13,7 @@ def raw(spark, rows):
 
 
 def test_lenient_measure_and_strict_date(spark):
+    # made-up measure texts, unreadable on purpose for the test
     df = spark.createDataFrame(
         [("2020-02-01", "n/a"), (None, None), ("2020-03-01", "NaN"), ("2020-04-01", "inf"), ("2020-05-01", "1,5"), ("2020-06-01", "-1"), ("2020-07-01", "0")],
         "period string, mwmed string",
