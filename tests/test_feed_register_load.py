@@ -71,7 +71,7 @@ def test_register_parsing(spark):
 
 def test_register_csv_drops_long_lines_and_pads_short_ones(spark, scratch):
     path = f"{scratch}/register.csv"
-    # made-up register lines; lines 2 and 3 are too long and line 4 too short on purpose
+    # made-up register lines; after the header and one good line, two are too long and one too short on purpose
     lines = [
         "id_usina;ceg;nom_empreendimento;sig_uf;sig_tipo_geracao;dsc_origem;dsc_situacao;mda_potencia_kw;dat_entrada_operacao;dat_atualizacao",
         '1;C1;"São; Usina ""A""";SP;UHE;Hídrica;Operação;1.000,5;01/02/2003;2020-01-01 10:00:00',
