@@ -31,3 +31,17 @@ def test_no_python_in_any_job_plan(spark, data_root):
 def test_dedup_aggregates_partially_before_the_shuffle(spark, data_root):
     text = plan_text(feed.feed_dedup_latest(spark, f"{data_root}/sf0.01"))
     assert "partial_max" in text
+
+
+def test_requests_broadcast_the_profile_not_the_requests(spark, data_root):
+    df = dashboard.dashboard_request_batch(spark, f"{data_root}/sf0.01")
+    df.write.format("noop").mode("overwrite").save()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    broadcast_side = text.split("BroadcastExchange", 1)[1].split("FileScan", 1)[0]
+    assert "Generate" not in broadcast_side
+
+
+def test_dashboard_refresh_scans_the_monthly_table_once(spark, data_root):
+    df = dashboard.dashboard_refresh(spark, f"{data_root}/sf0.01")
+    text = plan_text(df)
+    assert "monthly_generation.parquet" not in text
