@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridmix.operators import feed as ops
 from gridmix.operators.marts import annual_by_source
 from gridmix.operators.prepare import clean_and_enrich
-from gridmix.session import work_dir
+from gridmix.session import use_utc, work_dir
 from gridmix.sources.tables_io import written
 from gridmix.tables import GENERATION_FEED, read_table
 
@@ -21,6 +21,10 @@ RAW_TEXT_COLUMNS = [c for c in ops.FEED_COLUMNS if c not in ops.READING_COLUMNS]
 
 
 def feed_table(spark: SparkSession, root: str) -> DataFrame:
+    """The landed generation feed. Its text times are UTC wall-clock times, so
+    the session is set to UTC: months and years derived from reading instants
+    then fall where the text says."""
+    use_utc(spark)
     return read_table(spark, root, GENERATION_FEED)
 
 
