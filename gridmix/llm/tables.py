@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmix.sources.tables_io import staged
@@ -83,3 +83,18 @@ def components(edges: DataFrame) -> DataFrame:
         if state == seen:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(links.select("b", "b").distinct())
         seen = state
+
+
+def numbered(df: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """``df`` with ``place``: its row's number from 0 in the order of ``columns``.
+
+    Rows are dealt out by ranges and written, which fixes them; the only
+    window over the whole table has one row for each partition.
+    """
+    ordered = df.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    ordered = written_once(
+        ordered.withColumns({"part": F.spark_partition_id(), "at": F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)}), name
+    )
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ordered.groupBy("part").agg(F.count("*").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    return ordered.join(F.broadcast(starts), "part").withColumn("place", F.col("first") + F.col("at")).drop("part", "at", "first")
