@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmix.llm.hashing import PUNCTUATION, shingle_sets, slices
-from gridmix.llm.tables import BITMAP_WORDS, bitmap_of, keyed, possible_members, read, written_once
+from gridmix.llm.tables import BITMAP_WORDS, bitmap_of, keyed, read, without_rows, written_once
 
 CONTAINED_PERCENT = 75
 
@@ -106,12 +106,7 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents, all columns as they are, that contain no benchmark item."""
-    columns, key = docs.columns, "row_key_of_contained"
-    found = written_once(contained_items(docs, items).select(F.col("row_key").alias(key)).distinct(), "contained")
-    named = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    bitmap = bitmap_of(found, key)
-    kept = possible_members(named, key, bitmap).join(found, key, "left_anti").select(*columns)
-    return kept.union(possible_members(named, key, bitmap, members=False).select(*columns))
+    return without_rows(docs, contained_items(docs, items))
 
 
 def benchmark_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:

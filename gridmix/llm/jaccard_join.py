@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmix.llm.hashing import WHITESPACE, mixed, shingle_sets, slices, texts_of
-from gridmix.llm.tables import bitmap_of, components, keyed, possible_members, read, written_once
+from gridmix.llm.tables import bitmap_of, components, keyed, possible_members, read, without_rows, written_once
 
 SIMILAR_PERCENT = 75
 COUNTERS = 1 << 16
@@ -112,14 +112,8 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return sides.select("a", "b", "text_a", "text_b").mapInArrow(probe, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Each document's number of distinct shingles and the smallest ``doc_id`` that links lead to.
-
-    Documents link when their sets of five-word shingles overlap by 75 % or
-    more. A text of fewer words is one shingle; an empty or null text has none
-    and links with nothing, not even with another empty one. Repeated rows
-    come out as often as they went in; a null ``doc_id`` never names a group.
-    """
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``row_key`` and ``n_shingles`` of each row, with its group's ``root`` and smallest id (null without words)."""
     docs = keyed(docs)
     signed = written_once(_signatures(docs, _shingle_counters(docs)), "shingles")
     # copies are one node from here on: their rows are combined before the shuffle
@@ -161,14 +155,40 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("root", F.coalesce("root", "node"))
     )
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    grouped = named.join(smallest, "root").select("low", "high", "component_id")
-    return (
-        signed.select("doc_id", "n_shingles", "low", "high")
-        .join(grouped, ["low", "high"], "left")
-        .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    groups = named.join(smallest, "root").select("low", "high", "root", "component_id")
+    return signed.join(groups, ["low", "high"], "left").select(
+        "doc_id", "row_key", "n_shingles", *(F.when(F.col("n_shingles") > 0, F.col(c)).alias(c) for c in ("root", "component_id"))
     )
 
 
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Each document's number of distinct shingles and the smallest ``doc_id`` that links lead to.
+
+    Documents link when their sets of five-word shingles overlap by 75 % or
+    more. A text of fewer words is one shingle; an empty or null text has none
+    and links with nothing, not even with another empty one. Repeated rows
+    come out as often as they went in; a null ``doc_id`` never names a group.
+    """
+    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return _grouped(docs).select("doc_id", "n_shingles", component.alias("component_id"))
+
+
+def first_of_groups(docs: DataFrame) -> DataFrame:
+    """``docs``, all columns as they are, with one document of each group of near duplicates: the one with the smallest id.
+
+    Documents without words stay. Of repeated rows one stays.
+    """
+    rows = written_once(_grouped(docs).where("n_shingles > 0"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).row_key
+    chosen = rows.groupBy("root").agg(first.alias("chosen"))
+    kept = without_rows(docs, rows.join(chosen, "root").where("row_key != chosen"))
+    repeated = written_once(rows.groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1").select("row_key"), "repeated")
+    name = "key_of_repeated_row"
+    named, bitmap = kept.withColumn(name, F.xxhash64("doc_id", "text")), bitmap_of(repeated, "row_key")
+    single = possible_members(named, name, bitmap).dropDuplicates([name])
+    return possible_members(named, name, bitmap, members=False).union(single).drop(name)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return near_duplicates(read(spark, folder, "documents"))

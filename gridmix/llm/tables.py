@@ -98,3 +98,12 @@ def numbered(df: DataFrame, columns: list[str], name: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = ordered.groupBy("part").agg(F.count("*").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
     return ordered.join(F.broadcast(starts), "part").withColumn("place", F.col("first") + F.col("at")).drop("part", "at", "first")
+
+
+def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs``, all columns as they are, without the rows that have one of ``keys`` (see :func:`keyed`)."""
+    name = "key_of_dropped_row"
+    keys = written_once(keys.select(F.col("row_key").alias(name)).distinct(), "dropped")
+    named, bitmap = docs.withColumn(name, F.xxhash64("doc_id", "text")), bitmap_of(keys, name)
+    checked = possible_members(named, name, bitmap).join(keys, name, "left_anti")
+    return possible_members(named, name, bitmap, members=False).union(checked.select(*named.columns)).drop(name)
