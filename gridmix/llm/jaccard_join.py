@@ -20,17 +20,35 @@ from gridmix.llm.hashing import WHITESPACE, mixed, shingle_sets, slices, texts_o
 from gridmix.llm.tables import bitmap_of, components, keyed, possible_members, read, without_rows, written_once
 
 SIMILAR_PERCENT = 75
-COUNTERS = 1 << 16
+COUNTERS = 1 << 18
+COUNTED_BYTES = 1 << 26
 
 
 def _shingle_counters(docs: DataFrame) -> np.ndarray:
-    """How many documents hold the shingles of each of 65,536 counters: tells very common shingles from the rest."""
+    """Tells common shingles from the rest by a quarter of a million counters.
+
+    A task counts only the shingles that it meets in several documents, so the
+    great number of unique ones doesn't blur the counters.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, dtype=np.int64)
+        total, once, held = np.zeros(COUNTERS, dtype=np.int64), [], 0
+
+        def settle() -> None:
+            found = np.sort(np.concatenate([np.zeros(0, np.uint64), *once]))
+            first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
+            n = np.diff(np.append(first, len(found)))
+            slots = (found[first[n > 1]] & np.uint64(COUNTERS - 1)).astype(np.int64)
+            total[:] += np.bincount(slots, n[n > 1], COUNTERS).astype(np.int64)
+            once.clear()
+
         for _, texts in slices(batches):
-            found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(texts, WHITESPACE)])
-            total += np.bincount((found & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
+            once += shingle_sets(texts, WHITESPACE)
+            held += len(texts.data)
+            if held >= COUNTED_BYTES:
+                settle()
+                held = 0
+        settle()
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
 
@@ -83,11 +101,18 @@ def _postings(sets: DataFrame) -> DataFrame:
                         pa.array(np.concatenate([np.zeros(0, np.int64), *lists])),
                         pa.array(np.repeat(batch.column("node").to_numpy(), lengths)),
                         pa.array(np.repeat(batch.column("n_shingles").to_numpy(), lengths).astype(np.int32)),
+                        pa.array(np.concatenate([np.zeros(0, np.int32), *(np.arange(n, dtype=np.int32) for n in lengths)])),
                     ],
-                    ["shingle", "node", "n"],
+                    ["shingle", "node", "n", "rarer"],
                 )
 
-    return sets.select("node", "n_shingles", "rare").mapInArrow(spread, "shingle long, node long, n int")
+    return sets.select("node", "n_shingles", "rare").mapInArrow(spread, "shingle long, node long, n int, rarer int")
+
+
+def _can_link(a: str, b: str) -> str:
+    """Whether two sets can overlap enough if they share none of the shingles that are rarer than this one."""
+    needed = f"{SIMILAR_PERCENT} * ({a}.n + {b}.n)"
+    return " and ".join(f"{100 + SIMILAR_PERCENT} * ({x}.n - {x}.rarer) >= {needed}" for x in (a, b))
 
 
 def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -122,25 +147,28 @@ def _grouped(docs: DataFrame) -> DataFrame:
         .groupBy("low", "high")
         .agg(F.min("row_key").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("rare").alias("rare"))
     )
-    by_size = Window.partitionBy("shingle").orderBy("n", "node")
+    # in a list, the document with the fewest rarer shingles is the most typical one: the others are compared with it first
+    lists = Window.partitionBy("shingle").orderBy("rarer", "node")
+    own = F.struct("node", "n", "rarer")
     shared = (
         _postings(sets)
-        .withColumns({"before": F.lag("node").over(by_size), "n_before": F.lag("n").over(by_size), "after": F.lead("node").over(by_size)})
-        .where("before is not null or after is not null")
+        .withColumns({"own": own, "typical": F.first(own).over(lists), "after": F.lead("node").over(lists)})
+        .where("after is not null or typical.node != node")
+        .select("shingle", "own", "typical")
     )
     shared = written_once(shared, "postings")
-    fits = f"100 * n_before >= {SIMILAR_PERCENT} * n"
-    pairs = written_once(shared.where(fits).selectExpr("before as a", "node as b").distinct(), "pairs")
+    pairs = shared.where("typical.node != own.node and " + _can_link("typical", "own"))
+    pairs = written_once(pairs.selectExpr("typical.node as a", "own.node as b").distinct(), "pairs")
     links = written_once(_linked(pairs, docs), "linked")
     roots = components(links)
-    # neighbours by size have joined most groups; what still shares a rare shingle across groups is compared outright
-    member = shared.select("shingle", "node", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    # most groups are whole by now; what may still link across groups is compared outright
+    member = shared.join(roots, F.col("own.node") == F.col("node"), "left").select("shingle", "own", F.coalesce("root", "own.node").alias("root"))
     split = member.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("shingle")
     open_ = member.join(split, "shingle")
     rest = (
-        open_.alias("l")
-        .join(open_.alias("r"), "shingle")
-        .where(f"l.root != r.root and (l.n, l.node) < (r.n, r.node) and 100 * l.n >= {SIMILAR_PERCENT} * r.n")
+        open_.selectExpr("shingle", "own as l", "root as l_root")
+        .join(open_.selectExpr("shingle", "own as r", "root as r_root"), "shingle")
+        .where("l_root != r_root and (l.rarer, l.node) < (r.rarer, r.node) and " + _can_link("l", "r"))
         .selectExpr("l.node as a", "r.node as b")
         .distinct()
         .join(pairs, ["a", "b"], "left_anti")
