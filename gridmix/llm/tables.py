@@ -25,9 +25,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def written_once(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back, so that later steps don't repeat its work."""
-    schema = df.schema
-    path = staged(df, name)[1]
-    return df.sparkSession.read.schema(schema).parquet(path)
+    return staged(df, name)[0]
 
 
 def bitmap_of(keys: DataFrame, column: str) -> np.ndarray:
