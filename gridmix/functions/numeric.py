@@ -34,8 +34,8 @@ def half_up(c: Column | str, decimals: int) -> Column:
 
 
 def exact(c: Column | str, scale: int = 2) -> Column:
-    """The measure as a DECIMAL with ``scale`` decimals, ready for exact sums."""
-    return _col(c).cast(DecimalType(18, scale))
+    """The measure as a DECIMAL with ``scale`` decimals and 16 digits before them, ready for exact sums."""
+    return _col(c).cast(DecimalType(16 + scale, scale))
 
 
 def dsum(c: Column | str, scale: int = 2) -> Column:

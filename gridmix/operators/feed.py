@@ -35,7 +35,7 @@ FEED_COLUMNS = [
 ]
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 INSTANT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
-READING_SCALE = 6
+READING_SCALE = 12
 
 
 def parse_instant(text: Column) -> Column:

@@ -15,7 +15,7 @@ from gridmix.functions.numeric import dbl, exact, exact_mean, growth_pct, half_e
 from gridmix.operators.prepare import energy_gwh
 
 DAILY_COLUMNS = ["cod_areacarga", "day", "subsystem", "load_mw", "scheduled_mw", "landed_at"]
-LOAD_SCALE = 6
+LOAD_SCALE = 12
 
 
 def parse_day(text: Column) -> Column:

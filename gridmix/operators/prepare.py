@@ -25,6 +25,10 @@ def strict_date(c: Column, name: str) -> Column:
     )
 
 
+#: Decimal text as the measure is delivered; Spark's cast alone would also take Java's type suffixes, as in ``5d``.
+MEASURE_TEXT = r"(?i)^\s*[+-]?(nan|inf(inity)?|([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?)\s*$"
+
+
 def coerce_types(df: DataFrame, date_col: str = "period", measure_col: str = "mwmed") -> DataFrame:
     """Parse the date strictly and the measure leniently (bad text -> NULL).
 
@@ -37,7 +41,8 @@ def coerce_types(df: DataFrame, date_col: str = "period", measure_col: str = "mw
         source = F.col(date_col).cast("string") if not isinstance(fields[date_col], StringType) else F.col(date_col)
         updates[date_col] = strict_date(source, date_col)
     if not isinstance(fields[measure_col], DoubleType):
-        updates[measure_col] = F.col(measure_col).try_cast("double")
+        text = F.col(measure_col).cast("string")
+        updates[measure_col] = F.when(text.rlike(MEASURE_TEXT), text.try_cast("double"))
     return df.withColumns(updates) if updates else df
 
 

@@ -90,15 +90,19 @@ def upsert_plants(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return best.select("id_usina", *[F.col(f"_b.{c}").alias(c) for c in fields]).select(*PLANT_COLUMNS)
 
 
-def register_history(register: DataFrame) -> DataFrame:
+def register_history(register: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Validity intervals of each plant's status and capacity.
 
+    With ``history``, the intervals stored so far, a newer snapshot closes the
+    plant's open interval; a snapshot delivered again changes nothing.
+
     A window per plant orders its few snapshots; ``valid_to`` is the next
     snapshot time, NULL for the current one.
     """
-    snaps = parsed_register(register).groupBy("id_usina", "dat_atualizacao").agg(
-        F.max(F.struct("dsc_situacao", "capacity_mw")).alias("_s")
-    )
+    rows = parsed_register(register).select("id_usina", "dat_atualizacao", "dsc_situacao", "capacity_mw")
+    if history is not None:
+        rows = rows.union(history.select("id_usina", "valid_from", "status", "capacity_mw"))
+    snaps = rows.groupBy("id_usina", "dat_atualizacao").agg(F.max(F.struct("dsc_situacao", "capacity_mw")).alias("_s"))
     nxt = F.lead("dat_atualizacao").over(Window.partitionBy("id_usina").orderBy("dat_atualizacao"))
     return snaps.select(
         "id_usina",

@@ -93,7 +93,7 @@ def subset_share(annual: DataFrame, sources: tuple[str, ...] = (SOLAR, WIND)) ->
 
 def latest_ranking(annual: DataFrame) -> DataFrame:
     """Sources of the latest year ranked by energy; ties share a rank and leave a gap."""
-    latest = annual.where(F.col("year") == annual.agg(F.max("year")).scalar())
+    latest = annual.withColumn("_latest", F.max("year").over(Window.partitionBy())).where("year = _latest")
     agg = latest.groupBy("source", "source_type").agg(dsum("total_gwh").alias("_s"))
     # one row per source of a single year: the total and the ranking run over those few rows
     grand_total = F.sum("_s").over(Window.partitionBy())

@@ -7,8 +7,7 @@ source) with its exact energy in each of the twelve months. Its size
 depends on the calendar and the source list, not on the number of plants
 or readings, and it is written once as a table. Each request expands to
 the years it selects, clamped to the years present, meets the profile in
-an equi-join on year (broadcast when the profile's counted size is within a
-fixed bound, shuffled otherwise) and sums its months from the array with
+an equi-join on year and sums its months from the array with
 built-in higher-order functions. The figures per request are then the
 keyed headline aggregate shared with single slices.
 """
@@ -59,8 +58,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-# Largest month profile (one row per year and source) that is broadcast to the requests.
-BROADCAST_PROFILE_ROWS = 1_000_000
+# The month profile is broadcast up to this size; a row takes PROFILE_ROW_BYTES besides its labels.
+BROADCAST_PROFILE_BYTES = 32 << 20
+PROFILE_ROW_BYTES = 400
 ZERO = "CAST(0 AS DECIMAL(38,2))"
 
 
@@ -79,29 +79,31 @@ def request_annual(parsed: DataFrame, profile: DataFrame) -> DataFrame:
     """Exact energy per request, year and source inside each request's slice.
 
     ``profile`` should be materialised (a staged table): its year bounds and
-    row count are read in one small job. Requested years are clamped to the
+    size in bytes are read in one small job. Up to BROADCAST_PROFILE_BYTES it
+    is broadcast; beyond that Spark chooses the join. Requested years are clamped to the
     years present, so a range such as [1900, 3000] expands to the data's
     years only. Each (request, year) meets the profile rows of that year in
-    an equi-join; the profile is broadcast when its row count is within
-    ``BROADCAST_PROFILE_ROWS``, otherwise both sides are shuffled on year.
-    The selected months are then summed from the month array, and a source
+    an equi-join. A request without a first or last year selects nothing, nor
+    does a month outside 1 to 12. The selected months are then summed from the month array, and a source
     with no row in any selected month is left out.
     """
-    bounds = profile.agg(F.min("year").alias("lo"), F.max("year").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    size = F.sum(F.octet_length(F.concat_ws("", "source", "source_type")) + PROFILE_ROW_BYTES)
+    bounds = profile.agg(F.min("year").alias("lo"), F.max("year").alias("hi"), F.count("year").alias("n"), size.alias("size")).first()
     if bounds is None or bounds["n"] == 0:
         return parsed.select(
             "request_id", "first_year", *[F.lit(None).alias(c) for c in ANNUAL_KEYS], F.lit(None).alias("_g")
         ).where(F.lit(False))
     lo = F.greatest(F.col("first_year"), F.lit(bounds["lo"]))
     hi = F.least(F.col("last_year"), F.lit(bounds["hi"]))
-    years = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
+    whole = F.col("first_year").isNotNull() & F.col("last_year").isNotNull()
+    years = F.when(whole & (lo <= hi), F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
     wanted = parsed.select("request_id", "first_year", "source_list", "month_numbers", F.explode(years).alias("year"))
-    side = F.broadcast(profile) if bounds["n"] <= BROADCAST_PROFILE_ROWS else profile.hint("shuffle_hash")
+    side = F.broadcast(profile) if bounds["size"] <= BROADCAST_PROFILE_BYTES else profile
     joined = wanted.join(side, "year").where(
         (F.size("source_list") == 0) | F.array_contains("source_list", F.col("source"))
     )
     picked = F.filter(
-        F.transform(F.array_distinct("month_numbers"), lambda m: F.try_element_at(F.col("_months"), m)),
+        F.transform(F.filter(F.array_distinct("month_numbers"), lambda m: m.between(1, 12)), lambda m: F.try_element_at(F.col("_months"), m)),
         lambda v: v.isNotNull(),
     )
     total = F.aggregate(picked, F.expr(ZERO), lambda acc, v: acc + v)

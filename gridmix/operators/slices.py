@@ -136,9 +136,8 @@ def slice_seasonality(sliced: DataFrame) -> DataFrame:
 
 
 def _with_latest_year(annual: DataFrame, keys: Sequence[str]) -> DataFrame:
-    if keys:
-        return annual.withColumn("_latest", F.max("year").over(Window.partitionBy(*keys)))
-    return annual.withColumn("_latest", annual.agg(F.max("year")).scalar())
+    # without keys this is one window over a few annual rows, which saves a second scan of the fact table
+    return annual.withColumn("_latest", F.max("year").over(Window.partitionBy(*keys)))
 
 
 def headline_figures(annual: DataFrame, keys: Sequence[str], start_year: Column) -> DataFrame:

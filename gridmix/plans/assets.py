@@ -56,9 +56,15 @@ def register_latest_snapshot(spark: SparkSession, root: str, dimension: str | No
 
 
 def register_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the history of every plant's register status and capacity and return it."""
-    out = out or work_dir(spark, "register_history")
-    return written(spark, reg.register_history(register_table(spark, root)), out)
+    """Add the register's snapshots to the history of every plant's status and capacity at ``out`` and return it."""
+    return extend_register_history(spark, register_table(spark, root), out or work_dir(spark, "register_history"))
+
+
+def extend_register_history(spark: SparkSession, register: DataFrame, path: str) -> DataFrame:
+    merged, staging = staged(reg.register_history(register, read_if_exists(spark, path)), "register-history-staging")
+    history = written(spark, merged, path)
+    remove_staging(spark, staging)
+    return history
 
 
 def capacity_by_source_state(spark: SparkSession, root: str) -> DataFrame:

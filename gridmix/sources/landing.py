@@ -17,19 +17,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
-
-from gridmix.sources.tables_io import overwrite_partitions
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 log = logging.getLogger(__name__)
 
 GENERATION_PAYLOAD_SCHEMA = StructType(
-    [StructField("id_usina", LongType())]
-    + [
+    [
         StructField(name, StringType())
         for name in [
+            "id_usina",
             "ceg",
             "nom_usina",
             "din_instante",
@@ -92,19 +90,21 @@ def read_yearly_payloads(
 
 
 def conform(records: DataFrame, types: dict[str, str], columns: list[str]) -> DataFrame:
-    """Cast known fields, add the missing ones as NULL and parse the landing time."""
+    """Cast known fields leniently, add the missing ones as NULL, parse the landing time and keep further fields as text."""
     present = set(records.columns)
     typed = [
-        (F.col(c).cast(t) if c in present else F.lit(None).cast(t)).alias(c) for c, t in types.items()
+        (F.col(c).try_cast(t) if c in present else F.lit(None).cast(t)).alias(c) for c, t in types.items()
     ]
     landed = parse_landing_time(F.col("landed_at")) if "landed_at" in present else F.lit(None).cast("timestamp")
-    return records.select(*typed, landed.alias("landed_at"), F.col("ano")).select(*columns)
+    further = sorted(present - set(columns))
+    kept = [F.to_json(c).alias(c) if isinstance(records.schema[c].dataType, StructType) else F.col(c).cast("string") for c in further]
+    return records.select(*typed, landed.alias("landed_at"), F.col("ano"), *kept).select(*columns, *further)
 
 
 def land_generation_payloads(spark: SparkSession, root: str, first_year: int, last_year: int) -> DataFrame:
     """Generation feed records of the range, fields as delivered, tagged with the window year."""
     records = read_yearly_payloads(spark, root, first_year, last_year, GENERATION_PAYLOAD_SCHEMA)
-    types = {f.name: f.dataType.simpleString() for f in GENERATION_PAYLOAD_SCHEMA.fields if f.name != "landed_at"}
+    types = {f.name: "string" for f in GENERATION_PAYLOAD_SCHEMA.fields if f.name != "landed_at"} | {"id_usina": "bigint"}
     return conform(records, types, GENERATION_COLUMNS)
 
 
@@ -116,13 +116,15 @@ def land_load_payloads(spark: SparkSession, root: str, first_year: int, last_yea
 def land(spark: SparkSession, landed: DataFrame, target: str, first_year: int, last_year: int) -> DataFrame:
     """Write the landed records to ``target`` (one partition per window year) and read them back.
 
-    Years of the range that landed no rows are logged as unreadable or empty.
+    Years of the range that land no rows, being unreadable or empty, are
+    logged. What an earlier run landed for them stays in ``target``, but is
+    not among the rows returned.
     """
-    columns = landed.columns
-    overwrite_partitions(landed, target, ["ano"])
-    table = spark.read.parquet(target).where(F.col("ano").between(first_year, last_year)).select(*columns)
-    landed_years = {r["ano"] for r in table.select("ano").distinct().collect()}
-    for year in range(first_year, last_year + 1):
-        if year not in landed_years:
-            log.warning("payload for %s landed no rows: unreadable or empty, skipped", year)
-    return table
+    columns, schema, years = landed.columns, landed.schema, range(first_year, last_year + 1)
+    seen = Observation("landed years")
+    observed = landed.observe(seen, *[F.max((F.col("ano") == y).cast("int")).alias(str(y)) for y in years])
+    observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ano").parquet(target)
+    found = [y for y in years if seen.get.get(str(y))]
+    for year in sorted(set(years) - set(found)):
+        log.warning("payload for %s landed no rows: unreadable or empty, skipped", year)
+    return spark.read.schema(schema).parquet(target).where(F.col("ano").isin(found)).select(*columns)

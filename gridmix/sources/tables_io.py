@@ -46,9 +46,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 def written(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` and return the table read back, columns in ``df``'s order."""
-    columns = df.columns
+    columns, schema = df.columns, df.schema
     write_table(df, path, partition_by)
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -88,8 +88,9 @@ def staged(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
+    schema = df.schema
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path), path
+    return spark.read.schema(schema).parquet(path), path
 
 
 def remove_staging(spark: SparkSession, path: str) -> None:
