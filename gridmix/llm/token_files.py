@@ -155,7 +155,9 @@ def find(index: dict[str, bytes], keys: np.ndarray) -> np.ndarray:
         first += size
     held = number >= 0
     held[held] = prints[number[held]] == (mixed(keys[held].view(np.uint64)) >> np.uint64(32)).astype(np.uint32)
-    return np.where(held, places[np.where(held, number, 0)] if len(places) else 0, -1).astype(np.int64)
+    found = np.full(len(keys), -1, np.int64)
+    found[held] = places[number[held]]
+    return found
 
 
 def _shard(part: int, number: int, doc_ids: list[int | None], ids: list[np.ndarray], id_type: np.dtype) -> dict:
