@@ -26,7 +26,7 @@ from gridmix.session import work_dir
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 SHARD_IDS = 1 << 21
-CACHED_PIECES = 1 << 20
+CACHED_PIECES = 1 << 19
 
 SHARD_SCHEMA = (
     "part int, number int, first_id long, last_id long, n_ids long, id_bytes int, "
