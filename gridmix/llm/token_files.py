@@ -27,6 +27,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 SHARD_IDS = 1 << 21
 CACHED_PIECES = 1 << 19
+PIECES_AT_ONCE = 1000
 
 SHARD_SCHEMA = (
     "part int, number int, first_id long, last_id long, n_ids long, id_bytes int, "
@@ -34,12 +35,19 @@ SHARD_SCHEMA = (
 )
 
 
+def _touches_white_space(piece: str) -> bool:
+    """Whether the space or line end before or after the piece stands beside other white space."""
+    inner = piece[piece[:1] == "\n" :]
+    return not inner or inner[0].isspace() or inner[-1].isspace()
+
+
 class PieceEncoder:
-    """Token ids of whole texts; each distinct piece between spaces is encoded once.
+    """Token ids of whole texts; each distinct piece between spaces and line ends is encoded once.
 
-    The tokenizer never joins what stands before a space to the space or to
-    what follows it, so a text's ids are those of its pieces in a row. Texts in
-    which a space touches other white space are encoded whole.
+    The tokenizer never joins what stands before a space or line end to it or
+    to what follows, so a text's ids are those of its pieces in a row. A piece
+    keeps the line end before it. Texts in which a space or line end touches
+    other white space are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -48,6 +56,10 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        # byte-level vocabularies write a space as Ġ and a line end as Ċ
+        self.opens[[i for token, i in vocabulary.items() if token[:1] in ("Ġ", "Ċ")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -68,25 +80,44 @@ class PieceEncoder:
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, self.id_type) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _in_a_row(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces, end to end, and how many each has."""
+        rows = [pieces[i : i + PIECES_AT_ONCE] for i in range(0, len(pieces), PIECES_AT_ONCE)]
+        found, lengths = self._whole(["".join(row) for row in rows]), []
+        for i, row in enumerate(rows):
+            first = np.flatnonzero(self.opens[found[i]])
+            if len(first) == len(row):
+                lengths.append(np.diff(first, append=len(found[i])))
+            else:  # the vocabulary doesn't show where pieces start
+                alone = self._whole(row)
+                found[i] = np.concatenate(alone)
+                lengths.append(np.array([len(x) for x in alone]))
+        return np.concatenate([np.zeros(0, self.id_type), *found]), np.concatenate([np.zeros(0, np.int64), *lengths])
+
     def _learn(self) -> None:
         """Encodes the pieces met for the first time."""
-        found = self._whole([" " + piece for piece in self.pending])
-        count, start = self.known + len(found), int(self.ends[self.known - 1]) if self.known else 0
-        ends = start + np.cumsum([len(x) for x in found])
+        whole = np.array([_touches_white_space(piece) for piece in self.pending])
+        found, known_lengths = self._in_a_row(
+            [piece if piece[0] == "\n" else " " + piece for piece, skip in zip(self.pending, whole.tolist(), strict=True) if not skip]
+        )
+        lengths = np.zeros(len(whole), np.int64)
+        lengths[~whole] = known_lengths
+        count, start = self.known + len(whole), int(self.ends[self.known - 1]) if self.known else 0
+        ends = start + np.cumsum(lengths)
         if count > len(self.ends):
             self.ends, self.whole = (np.resize(x, 2 * count) for x in (self.ends, self.whole))
         if ends[-1] > len(self.ids):
             self.ids = np.resize(self.ids, 2 * int(ends[-1]))
         self.ends[self.known : count] = ends
-        self.whole[self.known : count] = [not p or p[0].isspace() or p[-1].isspace() for p in self.pending]
-        self.ids[start : ends[-1]] = np.concatenate(found)
+        self.whole[self.known : count] = whole
+        self.ids[start : ends[-1]] = found
         self.known = count
         self.pending.clear()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.codes) > CACHED_PIECES:
             self._forget()
-        split = [text.split(" ") for text in texts]
+        split = [text.replace("\n", " \n").split(" ") for text in texts]
         coded = [np.fromiter(map(self.codes.__getitem__, pieces[1:]), np.int64, len(pieces) - 1) for pieces in split]
         if self.pending:
             self._learn()
