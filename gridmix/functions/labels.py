@@ -23,6 +23,7 @@ SOURCE_TAXONOMY: dict[str, tuple[str, str]] = {
 HYDRO = "Hidráulica"
 WIND = "Eólica"
 SOLAR = "Solar"
+THERMAL = "Termelétrica"
 NEW_RENEWABLES_GROUP = "Novas renováveis"
 
 # Month labels shown by the dashboard, January to December.

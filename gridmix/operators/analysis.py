@@ -17,26 +17,26 @@ def regional_new_renewables_growth(fact: DataFrame, group: str = NEW_RENEWABLES_
     """Per subsystem: new-renewables energy in the first and last year of the fact table and the growth.
 
     ``share_of_growth_pct`` is the subsystem's part of the summed growth of
-    all subsystems. The year bounds are one small aggregate read before the
-    main job (two numbers), so the fact table is scanned once for the sums;
-    the summed growth is a window over the few per-subsystem rows.
+    all subsystems. The fact table is reduced to years and subsystems once;
+    year bounds and the summed growth are windows over those few rows.
     """
-    bounds = fact.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()
-    first_year, last_year = F.lit(bounds["lo"]).cast("int"), F.lit(bounds["hi"]).cast("int")
-    rows = fact.where(
-        (F.col("source_group") == group) & F.col("subsystem").isNotNull() & F.col("year").isNotNull()
+    in_group, every = F.col("source_group") == group, Window.partitionBy()
+    cells = fact.groupBy("year", "subsystem").agg(
+        dsum(F.when(in_group, F.col("gwh"))).alias("_g"), F.count(F.when(in_group, 1)).alias("_n")
     )
+    cells = cells.withColumns({"first_year": F.min("year").over(every), "last_year": F.max("year").over(every)})
     zero = F.lit(0).cast("decimal(28,2)")
-    per = rows.groupBy("subsystem").agg(
-        F.coalesce(dsum(F.when(F.col("year") == first_year, F.col("gwh"))), zero).alias("_f"),
-        F.coalesce(dsum(F.when(F.col("year") == last_year, F.col("gwh"))), zero).alias("_l"),
+    per = (
+        cells.where((F.col("_n") > 0) & F.col("subsystem").isNotNull() & F.col("year").isNotNull())
+        .groupBy("subsystem", "first_year", "last_year")
+        .agg(*(F.coalesce(F.sum(F.when(F.col("year") == F.col(y), F.col("_g"))), zero).alias(c) for y, c in (("first_year", "_f"), ("last_year", "_l"))))
     )
     total_growth = F.sum(F.col("_l") - F.col("_f")).over(Window.partitionBy())
     f, l = dbl("_f"), dbl("_l")
     return per.select(
         "subsystem",
-        first_year.alias("first_year"),
-        last_year.alias("last_year"),
+        "first_year",
+        "last_year",
         f.alias("first_gwh"),
         l.alias("last_gwh"),
         half_even((F.try_divide(l, f) - 1.0) * 100.0, 1).alias("growth_pct"),

@@ -36,6 +36,8 @@ FEED_COLUMNS = [
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 INSTANT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 READING_SCALE = 12
+#: The day an instant falls on in UTC, whatever the session's time zone.
+UTC_DAY = "date_from_unix_date(cast(floor(unix_seconds(instant) / 86400) as int))"
 
 
 def parse_instant(text: Column) -> Column:
@@ -111,7 +113,7 @@ def dedup_latest(readings: DataFrame) -> DataFrame:
 
 
 def with_month(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("period", F.to_date(F.date_trunc("month", F.col("instant"))))
+    return readings.withColumn("period", F.trunc(F.expr(UTC_DAY), "month"))
 
 
 def plant_months(latest: DataFrame) -> DataFrame:

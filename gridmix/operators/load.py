@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmix.functions.labels import SUBSYSTEM_CODES, fold_label, lookup
-from gridmix.functions.numeric import dbl, exact, exact_mean, growth_pct, half_even, half_even_exact
+from gridmix.functions.numeric import dbl, exact, exact_mean, growth_pct, half_even, half_even_exact, mean_of, ratio_pct
 from gridmix.operators.prepare import energy_gwh
 
 DAILY_COLUMNS = ["cod_areacarga", "day", "subsystem", "load_mw", "scheduled_mw", "landed_at"]
@@ -107,3 +107,30 @@ def peak_day(daily: DataFrame) -> DataFrame:
     return best.select(
         "year", "subsystem", F.col("_b.day").alias("peak_day"), dbl(-F.col("_b.neg")).alias("peak_mw"), F.col("_b.areas").alias("areas")
     )
+
+
+def schedule_accuracy(daily: DataFrame) -> DataFrame:
+    """How well the scheduled load foresaw the verified load, per year and subsystem.
+
+    Area-days without both values count on neither side. The bias is positive
+    when too much was scheduled; the error adds up misses in both directions.
+    """
+    usable = F.col("subsystem").isNotNull()
+    for c in ("load_mw", "scheduled_mw"):
+        usable &= (F.col(c) >= 0) & (F.col(c) < float("inf"))
+    load, scheduled = exact("load_mw", LOAD_SCALE), exact("scheduled_mw", LOAD_SCALE)
+    per = daily.where(usable).groupBy(F.year("day").alias("year"), "subsystem").agg(
+        F.count(F.lit(1)).alias("area_days"),
+        F.sum(load).alias("_l"),
+        F.sum(scheduled).alias("_s"),
+        F.sum(F.abs(scheduled - load)).alias("_e"),
+    )
+    return per.select(
+        "year",
+        "subsystem",
+        "area_days",
+        mean_of("_l", "area_days").alias("load_mw"),
+        mean_of("_s", "area_days").alias("scheduled_mw"),
+        ratio_pct(F.col("_s") - F.col("_l"), "_l").alias("bias_pct"),
+        ratio_pct("_e", "_l").alias("error_pct"),
+    )

@@ -144,20 +144,21 @@ def latest_period(fact: DataFrame, year_col: str = "year") -> DataFrame:
 def calendar_grid(fact: DataFrame) -> DataFrame:
     """One row per calendar month and (source, subsystem) series; NULL gwh where unobserved.
 
-    The months run from the smallest to the largest period of the input
-    (one small aggregate, read before the job). Each series key generates
-    its own month sequence (no cross join), and the observed cells are
-    attached by an equi-join.
+    The months run from the smallest to the largest period of the input. The
+    input is reduced to one row per series first, which carries its observed
+    months along, so the only window over all rows has one row per series.
     """
     obs = fact.where(F.col("period").isNotNull() & F.col("source").isNotNull() & F.col("subsystem").isNotNull())
     cells = obs.groupBy("period", "source", "subsystem").agg(dsum(ENERGY).alias("_gwh"))
-    bounds = obs.agg(F.min("period").alias("lo"), F.max("period").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return obs.select("period", "source", "subsystem", F.lit(None).cast("double").alias("gwh")).where(F.lit(False))
-    months = F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]), F.expr("INTERVAL 1 MONTH"))
-    grid = obs.select("source", "subsystem").distinct().select("source", "subsystem", F.explode(months).alias("period"))
-    return grid.join(cells, ["period", "source", "subsystem"], "left").select(
-        "period", "source", "subsystem", dbl("_gwh").alias("gwh")
+    series = cells.groupBy("source", "subsystem").agg(
+        F.map_from_entries(F.collect_list(F.struct("period", "_gwh"))).alias("_known"),
+        F.min("period").alias("_lo"),
+        F.max("period").alias("_hi"),
+    )
+    every = Window.partitionBy()
+    months = F.sequence(F.min("_lo").over(every), F.max("_hi").over(every), F.expr("INTERVAL 1 MONTH"))
+    return series.withColumn("_months", months).select("source", "subsystem", "_known", F.explode("_months").alias("period")).select(
+        "period", "source", "subsystem", dbl(F.try_element_at("_known", F.col("period"))).alias("gwh")
     )
 
 
@@ -175,21 +176,19 @@ def month_gap_report(grid: DataFrame) -> DataFrame:
 def filter_domains(fact: DataFrame) -> DataFrame:
     """The dashboard's default slice as (dimension, value) rows.
 
-    Distinct years and sources (as stored), months 1 to 12, and the year bounds.
+    Distinct years and sources (as stored), months 1 to 12, and the year
+    bounds, all unfolded from one row that holds the few distinct labels.
     """
-    years = fact.where(F.col("year").isNotNull()).select(F.lit("year").alias("dimension"), F.col("year").cast("string").alias("value")).distinct()
-    sources = fact.where(F.col("source").isNotNull()).select(F.lit("source").alias("dimension"), F.col("source").alias("value")).distinct()
-    months = fact.sparkSession.range(1, 13).select(F.lit("month").alias("dimension"), F.col("id").cast("string").alias("value"))
-    bounds = fact.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).where(F.col("lo").isNotNull())
-    bound_rows = bounds.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("first_year").alias("dimension"), F.col("lo").cast("string").alias("value")),
-                F.struct(F.lit("last_year").alias("dimension"), F.col("hi").cast("string").alias("value")),
-            )
-        )
-    )
-    return years.unionByName(sources).unionByName(months).unionByName(bound_rows)
+    labels = fact.agg(F.collect_set("year").alias("years"), F.collect_set("source").alias("sources"))
+
+    def entries(dimension: str, values: str) -> str:
+        return f"transform({values}, v -> struct('{dimension}' as dimension, cast(v as string) as value))"
+
+    domains = {
+        "year": "years", "source": "sources", "month": "sequence(1, 12)",
+        "first_year": "array_compact(array(array_min(years)))", "last_year": "array_compact(array(array_max(years)))",
+    }
+    return labels.selectExpr(f"inline(concat({', '.join(entries(*d) for d in domains.items())}))")
 
 
 def slice_cube(fact: DataFrame) -> DataFrame:

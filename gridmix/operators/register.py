@@ -74,43 +74,39 @@ def latest_snapshot(register: DataFrame) -> DataFrame:
         "capacity_mw",
         "operation_date",
     )
-    fields = [c for c in p.columns if c != "id_usina"]
-    best = p.groupBy("id_usina").agg(F.max(F.struct(*fields)).alias("_b"))
-    return best.select("id_usina", *[F.col(f"_b.{c}").alias(c) for c in fields]).select(*PLANT_COLUMNS)
+    return newest_per_plant(p)
 
 
-def upsert_plants(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge a register delivery into the plant dimension: the newer snapshot wins per plant."""
-    fresh = latest_snapshot(incoming)
-    if current is None:
-        return fresh
-    both = current.select(*PLANT_COLUMNS).unionByName(fresh)
+def newest_per_plant(rows: DataFrame) -> DataFrame:
+    """The row of each plant's newest snapshot, among plant rows of any number of deliveries."""
     fields = ["updated_at"] + [c for c in PLANT_COLUMNS if c not in ("id_usina", "updated_at")]
-    best = both.groupBy("id_usina").agg(F.max(F.struct(*fields)).alias("_b"))
+    best = rows.groupBy("id_usina").agg(F.max(F.struct(*fields)).alias("_b"))
     return best.select("id_usina", *[F.col(f"_b.{c}").alias(c) for c in fields]).select(*PLANT_COLUMNS)
 
 
-def register_history(register: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Validity intervals of each plant's status and capacity.
+def register_snapshots(register: DataFrame) -> DataFrame:
+    """Status and capacity of each plant at each snapshot, copies included."""
+    return parsed_register(register).select(
+        "id_usina", F.col("dat_atualizacao").alias("valid_from"), F.col("dsc_situacao").alias("status"), "capacity_mw"
+    )
 
-    With ``history``, the intervals stored so far, a newer snapshot closes the
-    plant's open interval; a snapshot delivered again changes nothing.
+
+def validity_intervals(snapshots: DataFrame) -> DataFrame:
+    """Validity intervals of each plant's status and capacity.
 
     A window per plant orders its few snapshots; ``valid_to`` is the next
-    snapshot time, NULL for the current one.
+    snapshot time, NULL for the current one. A snapshot delivered again
+    changes nothing.
     """
-    rows = parsed_register(register).select("id_usina", "dat_atualizacao", "dsc_situacao", "capacity_mw")
-    if history is not None:
-        rows = rows.union(history.select("id_usina", "valid_from", "status", "capacity_mw"))
-    snaps = rows.groupBy("id_usina", "dat_atualizacao").agg(F.max(F.struct("dsc_situacao", "capacity_mw")).alias("_s"))
-    nxt = F.lead("dat_atualizacao").over(Window.partitionBy("id_usina").orderBy("dat_atualizacao"))
-    return snaps.select(
-        "id_usina",
-        F.col("dat_atualizacao").alias("valid_from"),
-        nxt.alias("valid_to"),
-        F.col("_s.dsc_situacao").alias("status"),
-        F.col("_s.capacity_mw").alias("capacity_mw"),
-    ).select("id_usina", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "status", "capacity_mw")
+    snaps = snapshots.groupBy("id_usina", "valid_from").agg(F.max(F.struct("status", "capacity_mw")).alias("_s"))
+    valid_to = F.lead("valid_from").over(Window.partitionBy("id_usina").orderBy("valid_from"))
+    return snaps.withColumn("valid_to", valid_to).select(
+        "id_usina", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "_s.status", "_s.capacity_mw"
+    )
+
+
+def register_history(register: DataFrame) -> DataFrame:
+    return validity_intervals(register_snapshots(register))
 
 
 def capacity_by_source_state(plants: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from gridmix.operators import register as reg
 from gridmix.plans.feed import feed_dedup_latest
 from gridmix.plans.generation import fact_table
 from gridmix.session import work_dir
-from gridmix.sources.tables_io import read_if_exists, remove_staging, staged, write_table, written
+from gridmix.sources.tables_io import appended, write_table
 from gridmix.tables import LOAD_FEED, PLANT_REGISTER, read_table
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,8 @@ def load_table(spark: SparkSession, root: str) -> DataFrame:
 def upsert_plant_dimension(spark: SparkSession, register: DataFrame, path: str) -> DataFrame:
     """Merge a register delivery into the plant dimension at ``path`` and return the new dimension.
 
+    Deliveries are only ever added; the newest snapshot of each plant is
+    picked on reading, so a stop midway loses no plant.
     Logs how many rows carry a capacity or date that cannot be read.
     """
     counts = reg.unreadable_counts(register).first()
@@ -40,10 +42,7 @@ def upsert_plant_dimension(spark: SparkSession, register: DataFrame, path: str)
             counts["unreadable_capacity"],
             counts["unreadable_date"],
         )
-    merged, staging = staged(reg.upsert_plants(read_if_exists(spark, path), register), "plant-dimension-staging")
-    write_table(merged, path)
-    remove_staging(spark, staging)
-    return spark.read.parquet(path).select(*reg.PLANT_COLUMNS)
+    return reg.newest_per_plant(appended(reg.latest_snapshot(register), path))
 
 
 def plants(spark: SparkSession, root: str) -> DataFrame:
@@ -61,10 +60,8 @@ def register_history(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def extend_register_history(spark: SparkSession, register: DataFrame, path: str) -> DataFrame:
-    merged, staging = staged(reg.register_history(register, read_if_exists(spark, path)), "register-history-staging")
-    history = written(spark, merged, path)
-    remove_staging(spark, staging)
-    return history
+    """Add the snapshots of ``register`` to those stored at ``path`` and return the intervals of them all."""
+    return reg.validity_intervals(appended(reg.register_snapshots(register), path))
 
 
 def capacity_by_source_state(spark: SparkSession, root: str) -> DataFrame:

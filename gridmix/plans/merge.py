@@ -1,14 +1,11 @@
 """Upserts into month-partitioned tables keyed by (entity, time).
 
-``merge_latest`` merges incoming rows into a Parquet table partitioned by
-``period``: only the months present in the incoming rows are read,
-merged with ``max(struct(order...))`` per key (the latest landing wins, then
-the greater value) and rewritten with dynamic partition overwrite. The
-merge is commutative and idempotent, so merging batches in any order, or
-merging one batch twice, gives the same table; a batch replayed after a
-failure changes nothing. The merged rows are staged as a table before they
-replace the months they were read from; the touched months (at most one
-per calendar month, a bounded list) are returned to the caller.
+A merge only ever adds files: the latest row per key of the incoming rows is
+appended to its month's folder, and readers pick the latest row per key
+(the last landing wins, then the greater value). Nothing is deleted or
+rewritten, so a merge that stops midway loses no earlier row, and a batch
+merged again, in part or in whole, changes no result. The cost of a merge
+follows the batch, not the months it touches.
 """
 
 from __future__ import annotations
@@ -21,9 +18,14 @@ from pyspark.sql import functions as F
 from gridmix.operators import feed as feed_ops
 from gridmix.operators import load as load_ops
 from gridmix.operators.feed import latest_per_key
-from gridmix.sources.tables_io import overwrite_partitions, read_partitions, remove_staging, staged
+from gridmix.sources.tables_io import append_partitions
 
 PERIOD = "period"
+READING_KEYS, READING_ORDER = ["id_usina", "instant"], ["landed_at", "mw"]
+LOAD_KEYS, LOAD_ORDER = ["cod_areacarga", "day"], ["landed_at", "load_mw"]
+READINGS_SCHEMA = (
+    "id_usina bigint, instant timestamp, source string, subsystem string, mw double, ano int, landed_at timestamp, period date"
+)
 
 
 def merge_latest(
@@ -37,27 +39,18 @@ def merge_latest(
 ) -> list:
     """Upsert ``incoming`` (with a ``period`` column) into ``target``; returns the touched months.
 
-    Only the folders of the touched months are read, so the cost of a merge
-    follows the batch, not the size of the table. ``then`` receives the
-    merged rows of the touched months (all of them, not just the incoming
-    ones) while they are still staged, e.g. to refresh a rollup of those
-    months without reading the target again.
+    ``then`` receives the current rows of the touched months (all of them,
+    not just the incoming ones), e.g. to refresh a rollup of those months.
     """
-    all_columns = columns + [PERIOD]
-    fresh = latest_per_key(incoming.select(*all_columns), keys, order, all_columns).persist()
+    fresh = latest_per_key(incoming.select(*columns, PERIOD), keys, order, [*columns, PERIOD]).persist()
     try:
+        append_partitions(fresh, target, [PERIOD])
         months = sorted(r[PERIOD] for r in fresh.select(PERIOD).distinct().collect())
-        current = read_partitions(spark, target, PERIOD, months)
-        merged = fresh
-        if current is not None:
-            merged = latest_per_key(current.select(*all_columns).unionByName(fresh), keys, order, all_columns)
-        rows, staging = staged(merged, "merge-staging")
-        overwrite_partitions(rows, target, [PERIOD])
-        if then is not None:
-            then(rows)
-        remove_staging(spark, staging)
     finally:
         fresh.unpersist()
+    if then is not None and months:
+        stored = spark.read.schema(fresh.schema).parquet(target).where(F.col(PERIOD).isin(months))
+        then(latest_per_key(stored, keys, order, [*columns, PERIOD]))
     return months
 
 
@@ -69,8 +62,8 @@ def merge_readings(
         spark,
         feed_ops.with_month(readings),
         target,
-        ["id_usina", "instant"],
-        ["landed_at", "mw"],
+        READING_KEYS,
+        READING_ORDER,
         feed_ops.READING_COLUMNS,
         then,
     )
@@ -85,25 +78,19 @@ def merge_daily_load(
         spark,
         with_period,
         target,
-        ["cod_areacarga", "day"],
-        ["landed_at", "load_mw"],
+        LOAD_KEYS,
+        LOAD_ORDER,
         load_ops.DAILY_COLUMNS,
         then,
     )
 
 
-def read_months(spark: SparkSession, target: str, months: list) -> DataFrame:
-    """The rows of ``target`` in the given months, read from their folders only."""
-    rows = read_partitions(spark, target, PERIOD, months)
-    if rows is None:
-        raise FileNotFoundError(f"no month of {months} exists in {target}")
-    return rows
-
-
 def merge_window(spark: SparkSession, feed_batch: DataFrame, target: str) -> list:
     """Merge one landed window of the generation feed into the clean readings table at ``target``."""
     return merge_readings(spark, feed_ops.clean_readings(feed_batch), target)
 
 
 def clean_readings_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*feed_ops.READING_COLUMNS)
+    """The latest reading per plant and instant of the table at ``target``."""
+    stored = spark.read.schema(READINGS_SCHEMA).parquet(target)
+    return latest_per_key(stored, READING_KEYS, READING_ORDER, feed_ops.READING_COLUMNS)

@@ -2,16 +2,13 @@
 
 A job that writes a table reads it back before going on, which cuts the
 lineage: a lost executor then recomputes from the written files, not from
-the raw input. Upserts materialise the merged rows with ``checkpoint()`` in
-the shared checkpoint folder before they overwrite the target, since a
-target cannot be overwritten while it is still being read.
+the raw input. Upserts append only, so no stop midway can lose stored rows.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmix.session import work_dir
@@ -44,6 +41,17 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     ).parquet(path)
 
 
+def append_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Add rows to their partitions; nothing that is stored is touched."""
+    rebalanced(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def appended(df: DataFrame, path: str) -> DataFrame:
+    """Add ``df`` to the table at ``path`` and return the whole table."""
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def written(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` and return the table read back, columns in ``df``'s order."""
     columns, schema = df.columns, df.schema
@@ -51,35 +59,6 @@ def written(spark: SparkSession, df: DataFrame, path: str, partition_by: list[st
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
-def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
-    """The paths among ``paths`` that exist (metadata calls only)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    found = []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        if hp.getFileSystem(conf).exists(hp):
-            found.append(p)
-    return found
-
-
-def read_partitions(spark: SparkSession, table: str, column: str, values: list) -> DataFrame | None:
-    """Rows of the given partitions of ``table`` (``column=value`` folders), without listing the others."""
-    paths = existing_paths(spark, [f"{table.rstrip('/')}/{column}={v}" for v in values])
-    if not paths:
-        return None
-    return spark.read.option("basePath", table).parquet(*paths)
-
-
 def staged(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """Write ``df`` once to a new folder under the shared checkpoint root and read it back.
 

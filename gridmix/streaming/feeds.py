@@ -7,9 +7,10 @@ is merged into month-partitioned tables with ``foreachBatch``:
 * monthly: the monthly rollup, recomputed for the months a batch touched;
 * late and quarantine side outputs, written per batch id with overwrite.
 
-Progress lives in the checkpoint location. A batch replayed after a
-failure rewrites the same partitions with the same rows, so the tables
-never lose or double-count rows, and the final tables do not depend on how
+Progress lives in the checkpoint location. Merges only add rows and readers
+pick the latest per key; rollups and side outputs are rebuilt by the batch
+that wrote them. A batch replayed after a failure therefore neither loses
+nor double-counts rows, and the final tables do not depend on how
 the stream was cut into batches.
 """
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gridmix.operators import feed as feed_ops
 from gridmix.operators import load as load_ops
-from gridmix.plans.merge import merge_daily_load, merge_readings
+from gridmix.plans.merge import clean_readings_table, merge_daily_load, merge_readings
 from gridmix.sources.tables_io import overwrite_partitions
 
 LATE_AFTER_DAYS = 400
@@ -108,7 +109,7 @@ def stream_feed_dedup(
             parsed.unpersist()
 
     run_until_caught_up(file_stream(spark, source, files_per_batch), handle, checkpoint)
-    return spark.read.parquet(f"{out}/readings").select(*feed_ops.READING_COLUMNS)
+    return clean_readings_table(spark, f"{out}/readings")
 
 
 def stream_load_monthly(

@@ -9,6 +9,7 @@ MONTHLY_GENERATION = "monthly_generation"
 PLANT_REGISTER = "plant_register"
 LOAD_FEED = "load_feed"
 DASHBOARD_REQUESTS = "dashboard_requests"
+CLIMATE_MONTHLY = "climate_monthly"
 
 
 def table_path(root: str, name: str) -> str:

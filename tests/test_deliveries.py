@@ -8,7 +8,7 @@ import pytest
 
 from gridmix.operators import marts, prepare, reports
 from gridmix.operators import requests as req
-from gridmix.plans import assets, batch
+from gridmix.plans import assets, batch, merge
 from gridmix.sources import landing
 
 
@@ -70,6 +70,29 @@ def test_bad_requests_match_nothing_beside_a_good_one(spark):
     assert answers == {1: (True, 10.0), **dict.fromkeys((2, 3, 4, 5), (False, None))}
 
 
+def test_a_merge_that_stopped_midway_loses_nothing_when_repeated(spark, scratch):
+    names = "id_usina long, instant timestamp, source string, subsystem string, mw double, ano int, landed_at timestamp"
+
+    def readings(*rows):
+        return spark.createDataFrame([(p, datetime(2020, m, 1), "Solar", "Sul", mw, 2020, datetime(2021, 1, day)) for p, m, mw, day in rows], names)
+
+    target = f"{scratch}/readings"
+    merge.merge_readings(spark, readings((1, 1, 5.0, 1), (2, 1, 6.0, 1)), target)
+    batch = readings((1, 1, 7.0, 2), (3, 2, 8.0, 2))
+    # made-up interruption: only one month of the batch was stored before the stop
+    merge.merge_readings(spark, batch.where("id_usina = 1"), target)
+    seen = []
+    months = merge.merge_readings(spark, batch, target, then=lambda rows: seen.extend((r.id_usina, r.mw) for r in rows.collect()))
+    assert [m.month for m in months] == [1, 2] and sorted(seen) == [(1, 7.0), (2, 6.0), (3, 8.0)]
+    assert sorted((r.id_usina, r.mw) for r in merge.clean_readings_table(spark, target).collect()) == sorted(seen)
+
+
+def test_a_merge_of_no_rows_leaves_an_empty_table(spark, scratch):
+    rows = spark.createDataFrame([], merge.READINGS_SCHEMA).drop("period")
+    assert merge.merge_readings(spark, rows, f"{scratch}/readings") == []
+    assert merge.clean_readings_table(spark, f"{scratch}/readings").count() == 0
+
+
 def test_a_second_delivery_closes_the_open_interval(spark, scratch):
     names = "id_usina long, dsc_origem string, dsc_situacao string, mda_potencia_kw string, dat_entrada_operacao string, sig_uf string, dat_atualizacao timestamp"
     first, second = (
