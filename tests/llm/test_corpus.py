@@ -195,3 +195,12 @@ def test_scores_count_words_and_prefer_known_text(docs, no_docs):
     assert row.train_tokens == total and row.n_known == sum(w in counts for w in words) and abs(row.base_score - expected) < 1e-6
     assert row.score < 0 and scoring.scored(no_docs).count() == 0
     assert scoring.scored(docs).where(F.col("score").isNull() | F.isnan("score")).count() == 0
+
+
+def test_pieces_encode_as_whole_texts_do():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    encoder, marks = token_files.PieceEncoder(path), ["a", "Word", "é", " ", " ", "\n", "\n", "\t", "\r", "\xa0", "'s", "1", "$", ".", "<|endoftext|>", "日本"]
+    choose = random.Random(3)
+    texts = ["", "\n", " \n", "a\nb", "a \nb", "a\n b", "a.\n\nb"] + ["".join(choose.choices(marks, k=choose.randint(1, 12))) for _ in range(5000)]
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in encoder.encode(texts)] == [one.ids for one in whole]
