@@ -216,31 +216,36 @@ def landing_quality(feed: DataFrame, late_after_days: int = 400) -> DataFrame:
     readings landed more than ``late_after_days`` after their instant) and
     mean_delay_days (mean days from instant to landing over valid readings).
 
-    Records are first grouped by all their columns, so repeated copies are
-    combined map-side; both reports read that one grouped shuffle.
+    Records are grouped by all their columns, so repeated copies are combined
+    map-side, then by plant and instant, then by year; the feed is read once.
     """
     tagged = with_parsed(feed)
     copies = tagged.groupBy(*tagged.columns).agg(F.count(F.lit(1)).alias("_n"))
-    valid = F.col("reason").isNull()
+    valid, n = F.col("reason").isNull(), F.col("_n")
     delay_days = (F.unix_micros("landed_at") - F.unix_micros("instant")) / 86_400_000_000.0
-    late = valid & (F.col("landed_at") > F.col("instant") + F.expr(f"INTERVAL {late_after_days} DAYS"))
-    n = F.col("_n")
-    per_year = copies.groupBy("ano").agg(
-        F.sum(n).alias("records"),
-        F.coalesce(F.sum(F.when(~valid, n)), F.lit(0)).alias("rejected"),
-        F.sum(n - 1).alias("repeated_records"),
-        F.coalesce(F.sum(F.when(late, n)), F.lit(0)).alias("late_readings"),
-        F.try_divide(F.sum(F.when(valid, delay_days * n)), F.sum(F.when(valid, n))).alias("mean_delay_days"),
+    late = F.col("landed_at") > F.col("instant") + F.expr(f"INTERVAL {late_after_days} DAYS")
+    keys = copies.groupBy("ano", "id_usina", "instant", valid.alias("_valid")).agg(
+        F.sum(n).alias("_records"),
+        F.sum(n - 1).alias("_repeated"),
+        F.sum(F.when(late, n)).alias("_late"),
+        F.sum(delay_days * n).alias("_delay"),
+        (F.min("mw") < F.max("mw")).alias("_corrected"),
+    )
+    valid = F.col("_valid")
+    report = keys.groupBy("ano").agg(
+        F.sum("_records").alias("records"),
+        F.coalesce(F.sum(F.when(~valid, F.col("_records"))), F.lit(0)).alias("rejected"),
+        F.sum("_repeated").alias("repeated_records"),
+        F.count(F.when(valid & F.col("_corrected"), 1)).alias("corrected_keys"),
+        F.coalesce(F.sum(F.when(valid, F.col("_late"))), F.lit(0)).alias("late_readings"),
+        F.try_divide(F.sum(F.when(valid, F.col("_delay"))), F.sum(F.when(valid, F.col("_records")))).alias("mean_delay_days"),
     )
-    values = copies.where(valid).groupBy("ano", "id_usina", "instant").agg(F.count_distinct("mw").alias("_values"))
-    corrected = values.groupBy("ano").agg(F.count(F.when(F.col("_values") > 1, 1)).alias("corrected_keys"))
-    report = per_year.join(corrected, "ano", "left")
     return report.select(
         "ano",
         F.col("records").cast("bigint"),
         F.col("rejected").cast("bigint"),
         F.col("repeated_records").cast("bigint"),
-        F.coalesce(F.col("corrected_keys"), F.lit(0)).cast("bigint").alias("corrected_keys"),
+        F.col("corrected_keys").cast("bigint"),
         F.col("late_readings").cast("bigint"),
         "mean_delay_days",
     )
