@@ -8,7 +8,6 @@ items go, and the rest is drawn to the target mixture before it is encoded.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridmix.llm.decontamination import without_items
 from gridmix.llm.jaccard_join import first_of_groups
