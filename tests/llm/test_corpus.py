@@ -126,6 +126,19 @@ def test_shards_are_even_and_keep_copies_together(docs, no_docs):
     assert sharding.sharded(no_docs).count() == 0
 
 
+@pytest.mark.parametrize(("sizes", "most_split"), [([2] * 320, 0), ([2, 3, 4, 5, 6] * 40, 15), ([90, 2, 2, 2, 2, 2] * 2, 15)])
+def test_groups_stay_whole_where_every_row_has_a_copy(spark, sizes, most_split):
+    texts = [f"text {group}" for group, size in enumerate(sizes) for _ in range(size)]
+    rows = sharding.sharded(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()
+    counts = np.bincount([r.shard for r in rows], minlength=sharding.SHARDS)
+    assert len(rows) == len(texts) and counts.max() - counts.min() <= 1
+    assert all(sorted(r.slot for r in rows if r.shard == s) == list(range(n)) for s, n in enumerate(counts))
+    shards = {}
+    for row in rows:
+        shards.setdefault(texts[row.doc_id], set()).add(row.shard)
+    assert sum(len(s) > 1 for s in shards.values()) <= most_split
+
+
 def test_mixture_meets_its_budget(spark, no_docs):
     rows = [(i, sentence(i, 20), "en" if i % 4 else "de", f"s{i % 3}") for i in range(400)] + [(None, None, None, None)]
     docs = mixing.with_domain(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
