@@ -118,6 +118,21 @@ def test_licence_phrases_and_rules(spark):
     assert found[2:] == [(0, []), (3, []), (5, [("mit", 0)])]
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Licensed under GPLv2", {"gpl-2.0"}),
+    ("General Public License version 2", {"gpl", "gpl-2.0"}),
+    ("SPDX-License-Identifier: MIT", {"mit"}),
+    ("// SPDX-License-Identifier: (Apache-2.0 OR MIT)", {"apache-2.0", "mit"}),
+    ("Copyright © 2021 Somebody", {"copyright"}),
+    ("©2021", {"copyright"}),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted", {"bsd"}),
+    ("Er kam mit der Identifier mit", set()),
+])
+def test_licences_are_found_however_they_are_written(spark, text, labels):
+    found = licences.with_licences(spark.createDataFrame([(text,)], "text string")).first()
+    assert {d.label for d in found.licences} == labels
+
+
 def test_shards_are_even_and_keep_copies_together(docs, no_docs):
     rows = sharding.sharded(docs).collect()
     counts = np.bincount([r.shard for r in rows], minlength=sharding.SHARDS)
