@@ -100,7 +100,7 @@ def mixed(
     ``docs`` has ``doc_id``, ``text`` and the LEVELS. The budget is
     ``budget_share`` of all tokens; no source is used more than
     ``most_epochs`` times. A null level is a node of its own, documents without
-    tokens go with the order of their leaf, and equal rows are chosen together.
+    tokens cost nothing and are used once each, and equal rows are chosen together.
     """
     columns = docs.columns
     leaf, key = _path(len(LEVELS)), F.xxhash64("doc_id", "text")
@@ -112,6 +112,7 @@ def mixed(
     cuts = written_once(_cuts(rows.select("leaf", "row_key", "tokens"), budgets, seed), "cuts")
     cuts = cuts.select(F.col("leaf").alias("cut_leaf"), F.struct("epochs", "cut").alias("chosen_cut"))
     uses = F.col("chosen_cut.epochs") + (_place(key, F.col("chosen_cut.epochs").cast("bigint"), seed) <= F.coalesce("chosen_cut.cut", F.lit(-1))).cast("int")
+    uses = F.when(F.coalesce("text", F.lit("")).rlike(r"\S"), uses).otherwise(1)
     # a row for each source: Spark sends this table to all tasks if its files are small enough, else it shuffles
     chosen = docs.join(cuts, leaf == F.col("cut_leaf")).withColumn("epoch_uses", uses).where("epoch_uses > 0")
     return chosen.select(*columns, F.explode(F.sequence(F.lit(0), F.col("epoch_uses") - 1)).alias("epoch"))

@@ -164,6 +164,12 @@ def test_mixture_meets_its_budget(spark, no_docs):
     assert mixing.mixed(mixing.with_domain(no_docs.drop("epoch"))).count() == 0
 
 
+def test_documents_without_tokens_are_used_once(spark):
+    rows = [(i, " " if i % 2 else sentence(i, 20), "en", "mostly") for i in range(40)] + [(i, None, "de", "empty") for i in range(40, 45)]
+    docs = mixing.with_domain(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert sorted(r.doc_id for r in mixing.mixed(docs, most_epochs=1).collect()) == list(range(45))
+
+
 def test_toxicity_on_held_out_texts(spark, no_docs):
     rows = [(i, sentence(i, 30) + (" dreadful!" if i % 5 == 0 else "") + (" women" if i % 7 == 0 else "")) for i in range(600)]
     docs = spark.createDataFrame([*rows, (None, None)], "doc_id long, text string")
