@@ -111,7 +111,7 @@ class Aligner:
         The text is laid out of parts that end at the bytes ``bounds``. None if
         a tokenizer changes the text or joins two parts.
         """
-        a = np.array(self.a.encode(text, add_special_tokens=False).ids)
+        a = np.array(self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids)
         b = np.array(self.b.encode(text[1:]) if text[0] == " " else self.b.encode(text)[1:])
         whole = text.encode()
         if any(b"".join([own[i] for i in ids.tolist()]) != whole for own, ids in ((self.a_bytes, a), (self.b_bytes, b))):

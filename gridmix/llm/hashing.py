@@ -1,7 +1,9 @@
 """Hashes of words, shingles and byte windows of whole Arrow text columns, computed with numpy.
 
-Texts stay in the column's own UTF-8 buffer; a polynomial prefix hash over it
-gives the hash of any byte range in constant time, so no per-word Python runs.
+Texts stay in the column's own UTF-8 buffer; polynomial prefix hashes over it
+give the hash of any byte range in constant time, so no per-word Python runs.
+One polynomial is taken modulo 2^64, where regular texts can collide, and one
+modulo a prime, where they don't.
 """
 
 from __future__ import annotations
@@ -21,7 +23,11 @@ _BYTE_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 _FOLDED_VALUES = _BYTE_VALUES.copy()
 _FOLDED_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
 _ORDER_FACTORS = _random.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
-_powers: dict[int, np.ndarray] = {}
+PRIME = (1 << 31) - 1
+_PRIME_BASE = 1_234_567_891
+_PRIME_INVERSE = pow(_PRIME_BASE, -1, PRIME)
+_PRIME_VALUES, _FOLDED_PRIME_VALUES = _BYTE_VALUES % np.uint64(PRIME), _FOLDED_VALUES % np.uint64(PRIME)
+_powers: dict[tuple[int, bool], np.ndarray] = {}
 
 WHITESPACE = np.zeros(256, dtype=bool)
 WHITESPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -73,35 +79,56 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
-    table = _powers.get(base)
+def _reduced(values: np.ndarray) -> np.ndarray:
+    """Values below 2^62, in place, modulo PRIME."""
+    for _ in range(2):
+        high = values >> np.uint64(31)
+        values &= np.uint64(PRIME)
+        values += high
+    values[values == PRIME] = 0
+    return values
+
+
+def _power_table(base: int, size: int, prime: bool = False) -> np.ndarray:
+    table = _powers.get((base, prime))
     if table is None or len(table) < size:
-        table = np.full(max(size, SLICE_BYTES + 1), base, dtype=np.uint64)
-        table[0] = 1
-        np.multiply.accumulate(table, out=table)
-        _powers[base] = table
+        table = np.ones(1, dtype=np.uint64)
+        while len(table) < max(size, SLICE_BYTES + 1):
+            step = np.uint64(pow(base, len(table), PRIME if prime else 1 << 64))
+            table = np.concatenate([table, _reduced(table * step) if prime else table * step])
+        _powers[base, prime] = table
     return table[:size]
 
 
 def prefix_hashes(data: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """Two rows of sums up to each byte, one for each polynomial."""
+    prefix = np.zeros((2, len(data) + 1), dtype=np.uint64)
     values = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data]
     values *= _power_table(_BASE, len(data))
-    prefix = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(values, out=prefix[1:])
+    np.cumsum(values, out=prefix[0, 1:])
+    values = (_FOLDED_PRIME_VALUES if fold_case else _PRIME_VALUES)[data]
+    values *= _power_table(_PRIME_BASE, len(data), prime=True)
+    np.cumsum(_reduced(values), out=prefix[1, 1:])
     return prefix
 
 
+def _shifted(sums: np.ndarray, residues: np.ndarray, starts: np.ndarray | slice, size: int) -> np.ndarray:
+    """Hashes of the bytes that give these differences of prefix sums, wherever they start."""
+    residues = _reduced(_reduced(residues) * _power_table(_PRIME_INVERSE, size, prime=True)[starts])
+    return mixed(sums * _power_table(_BASE_INVERSE, size)[starts] ^ mixed(residues))
+
+
 def range_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each byte range; equal bytes give equal hashes wherever they stand."""
-    return mixed((prefix[ends] - prefix[starts]) * _power_table(_BASE_INVERSE, len(prefix))[starts])
+    return _shifted(prefix[0][ends] - prefix[0][starts], prefix[1][ends] - prefix[1][starts], starts, prefix.shape[1])
 
 
 def window_hashes(prefix: np.ndarray, width: int) -> np.ndarray:
     """Hash of the ``width`` bytes that start at each position."""
-    count = len(prefix) - width
+    count = prefix.shape[1] - width
     if count <= 0:
         return np.zeros(0, np.uint64)
-    return mixed((prefix[width:] - prefix[:count]) * _power_table(_BASE_INVERSE, len(prefix))[:count])
+    return _shifted(*(prefix[:, width:] - prefix[:, :count]), slice(count), prefix.shape[1])
 
 
 def word_ranges(texts: Texts, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,7 +147,15 @@ def word_ranges(texts: Texts, separators: np.ndarray) -> tuple[np.ndarray, np.nd
 def word_hashes(texts: Texts, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word, ASCII letters in lower case, and the word bounds of each text."""
     starts, ends, bounds = word_ranges(texts, separators)
-    return range_hashes(prefix_hashes(texts.data, fold_case=True), starts, ends), bounds
+    found = np.zeros(len(starts), np.uint64)
+    # a very long text is hashed part by part
+    blocks = np.searchsorted(starts, np.arange(0, len(texts.data) + SLICE_BYTES, SLICE_BYTES))
+    for first, last in zip(blocks[:-1].tolist(), blocks[1:].tolist()):
+        if last > first:
+            low, high = starts[first], ends[last - 1]
+            prefix = prefix_hashes(texts.data[low:high], fold_case=True)
+            found[first:last] = range_hashes(prefix, starts[first:last] - low, ends[first:last] - low)
+    return found, bounds
 
 
 def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
