@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmix.llm.hashing import PUNCTUATION, shingle_sets, slices
-from gridmix.llm.tables import BITMAP_WORDS, bitmap_of, keyed, read, without_rows, written_once
+from gridmix.llm.hashing import PUNCTUATION, SHINGLE_WORDS, run_sets, shingle_sets, slices, word_hashes
+from gridmix.llm.tables import BITMAP_WORDS, bitmap_of, keyed, read, without_rows, words_of_bitmap, written_once
 
 CONTAINED_PERCENT = 75
 
@@ -31,32 +31,34 @@ def _signature_size(n_shingles: int) -> int:
 def _item_shingles(items: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
+            n_words = np.minimum(np.diff(word_hashes(texts, PUNCTUATION)[1]), SHINGLE_WORDS).tolist()
             rows = [
-                (i, len(found), shingle, rank < _signature_size(len(found)))
-                for i, found in enumerate(shingle_sets(texts, PUNCTUATION, whole_if_short=False))
+                (i, n_words[i], len(found), shingle, rank < _signature_size(len(found)))
+                for i, found in enumerate(shingle_sets(texts, PUNCTUATION))
                 for rank, shingle in enumerate(found.view(np.int64).tolist())
             ]
-            place, sizes, shingles, signs = zip(*rows, strict=True) if rows else ([], [], [], [])
+            place, lengths, sizes, shingles, signs = zip(*rows, strict=True) if rows else ([], [], [], [], [])
             place = pa.array(place, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("item_id").take(place),
                     batch.column("item_key").take(place),
+                    pa.array(lengths, pa.int32()),
                     pa.array(sizes, pa.int64()),
                     pa.array(shingles, pa.int64()),
                     pa.array(signs, pa.bool_()),
                 ],
-                ["item_id", "item_key", "item_shingles", "shingle", "in_signature"],
+                ["item_id", "item_key", "run_words", "item_shingles", "shingle", "in_signature"],
             )
 
     kind = items.schema["item_id"].dataType.simpleString()
     return items.mapInArrow(
-        sign, f"item_id {kind}, item_key long, item_shingles long, shingle long, in_signature boolean"
+        sign, f"item_id {kind}, item_key long, run_words int, item_shingles long, shingle long, in_signature boolean"
     )
 
 
-def _candidate_shingles(docs: DataFrame, signatures: np.ndarray, shingles: np.ndarray) -> DataFrame:
-    """The shingles that a document may share with items, for documents that may share one of a signature."""
+def _candidate_shingles(docs: DataFrame, lengths: list[int], signatures: np.ndarray, shingles: np.ndarray) -> DataFrame:
+    """The runs of so many words that a document may share with items, for documents that may share one of a signature."""
 
     def has(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
         slots = values & (BITMAP_WORDS * 64 - 1)
@@ -65,7 +67,7 @@ def _candidate_shingles(docs: DataFrame, signatures: np.ndarray, shingles: np.nd
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
             shared = []
-            for found in shingle_sets(texts, PUNCTUATION, whole_if_short=False):
+            for found in run_sets(texts, PUNCTUATION, lengths):
                 found = found.view(np.int64)
                 found = found[has(shingles, found)]
                 shared.append(found if has(signatures, found).any() else found[:0])
@@ -83,13 +85,15 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Each document and benchmark item of which it contains 75 % or more of the distinct five-word shingles.
 
     Words are runs of letters and digits in lower case, so changed punctuation
-    hides nothing. Items of fewer than five words, and null texts on either
-    side, match nothing. Repeated rows give one match.
+    hides nothing. An item of fewer words is found where they all stand in a
+    row; items and documents without words match nothing. Repeated rows give
+    one match.
     """
     items = items.select("item_id", "text", F.xxhash64("item_id", "text").alias("item_key")).distinct()
     items = written_once(_item_shingles(items), "items")
-    signatures, shingles = bitmap_of(items.where("in_signature"), "shingle"), bitmap_of(items, "shingle")
-    shared = _candidate_shingles(keyed(docs), signatures, shingles).distinct().join(items, "shingle")
+    signatures, shingles = (words_of_bitmap(bitmap_of(rows, "shingle")) for rows in (items.where("in_signature"), items))
+    lengths = sorted({SHINGLE_WORDS} | {row.run_words for row in items.select("run_words").distinct().collect()})
+    shared = _candidate_shingles(keyed(docs), lengths, signatures, shingles).distinct().join(items, "shingle")
     return (
         shared.groupBy("row_key", "item_key")
         .agg(

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 SHINGLE_WORDS = 5
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -169,11 +169,18 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return mixed(total)
 
 
-def shingle_sets(texts: Texts, separators: np.ndarray, whole_if_short: bool = True) -> Iterator[np.ndarray]:
+def run_sets(texts: Texts, separators: np.ndarray, lengths: list[int]) -> Iterator[np.ndarray]:
+    """The distinct hashes of all runs of so many words in each text."""
+    words, bounds = word_hashes(texts, separators)
+    for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        yield np.unique(np.concatenate([sequence_hashes(words[low:high], length) for length in lengths]))
+
+
+def shingle_sets(texts: Texts, separators: np.ndarray) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text.
 
-    A text of fewer than SHINGLE_WORDS words is one shingle (or none, unless
-    ``whole_if_short``); a text without words has none.
+    A text of fewer than SHINGLE_WORDS words is one shingle; a text without
+    words has none.
     """
     words, bounds = word_hashes(texts, separators)
     shingles = sequence_hashes(words, SHINGLE_WORDS)
@@ -183,7 +190,7 @@ def shingle_sets(texts: Texts, separators: np.ndarray, whole_if_short: bool = Tr
             keep = np.ones(len(found), dtype=bool)
             np.not_equal(found[1:], found[:-1], out=keep[1:])
             yield found[keep]
-        elif high > low and whole_if_short:
+        elif high > low:
             yield sequence_hashes(words[low:high], high - low)
         else:
             yield np.zeros(0, np.uint64)

@@ -21,7 +21,7 @@ from gridmix.llm.tables import bitmap_of, components, keyed, possible_members, r
 
 SIMILAR_PERCENT = 75
 COUNTERS = 1 << 18
-COUNTED_BYTES = 1 << 26
+COUNTED_BYTES = 1 << 24
 
 
 def _shingle_counters(docs: DataFrame) -> np.ndarray:

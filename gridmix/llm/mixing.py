@@ -97,12 +97,14 @@ def mixed(
 ) -> DataFrame:
     """The chosen documents with all their columns and ``epoch``, from 0; one row for each time a document is used.
 
+    An own column ``epoch`` is replaced.
+
     ``docs`` has ``doc_id``, ``text`` and the LEVELS. The budget is
     ``budget_share`` of all tokens; no source is used more than
     ``most_epochs`` times. A null level is a node of its own, documents without
     tokens cost nothing and are used once each, and equal rows are chosen together.
     """
-    columns = docs.columns
+    columns = [c for c in docs.columns if c != "epoch"]
     leaf, key = _path(len(LEVELS)), F.xxhash64("doc_id", "text")
     rows = docs.select(*LEVELS, leaf.alias("leaf"), key.alias("row_key"), tokens_of(F.col("text")).alias("tokens"))
     rows = written_once(rows, "tokens")

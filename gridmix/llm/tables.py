@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,38 +25,36 @@ def written_once(df: DataFrame, name: str) -> DataFrame:
     return staged(df, name)[0]
 
 
-def bitmap_of(keys: DataFrame, column: str) -> np.ndarray:
-    """A bitmap of 4 million slots in which the slot of every key is set.
+def bitmap_of(keys: DataFrame, column: str) -> DataFrame:
+    """A bitmap of 4 million slots in which the slot of every key is set, as a table of 65,536 words at most.
 
-    Its 512 KB don't grow with the table; a fuller bitmap lets more rows pass,
-    so it may only stand before an exact join.
+    It doesn't grow with the table of keys, so it can always be broadcast; a
+    fuller bitmap lets more rows pass, so it may only stand before an exact join.
     """
     slot = F.col(column).bitwiseAND(BITMAP_WORDS * 64 - 1)
-    words = (
-        keys.select(F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, cast({column} & 63 as int))").alias("bit"))
-        .groupBy("word")
-        .agg(F.bit_or("bit").alias("bits"))
-        .collect()
+    return (
+        keys.select(F.shiftright(slot, 6).alias("bitmap_word"), F.expr(f"shiftleft(1L, cast({column} & 63 as int))").alias("bit"))
+        .groupBy("bitmap_word")
+        .agg(F.bit_or("bit").alias("bitmap_bits"))
     )
-    bitmap = np.zeros(BITMAP_WORDS, dtype=np.int64)
-    for word, bits in words:
-        bitmap[word] = bits
-    return bitmap
 
 
-def possible_members(df: DataFrame, column: str, bitmap: np.ndarray, members: bool = True) -> DataFrame:
+def words_of_bitmap(bitmap: DataFrame) -> np.ndarray:
+    """The bitmap as an array of 512 KB, for tasks in Python."""
+    words = np.zeros(BITMAP_WORDS, dtype=np.int64)
+    for word, bits in bitmap.collect():
+        words[word] = bits
+    return words
+
+
+def possible_members(df: DataFrame, column: str, bitmap: DataFrame, members: bool = True) -> DataFrame:
     """Rows whose key may be in the bitmap's table, or with ``members=False`` the rest, which certainly isn't.
 
     Either way rows are told apart before any shuffle.
     """
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(batch.schema.get_field_index(column)).to_numpy(zero_copy_only=False)
-            slots = keys & (BITMAP_WORDS * 64 - 1)
-            yield batch.filter(pa.array((bitmap[slots >> 6] >> (slots & 63)) & 1 == members))
-
-    return df.mapInArrow(keep, df.schema)
+    word = F.shiftright(F.col(column).bitwiseAND(BITMAP_WORDS * 64 - 1), 6)
+    held = (word == F.col("bitmap_word")) & (F.expr(f"getbit(bitmap_bits, cast({column} & 63 as int))") == 1)
+    return df.join(F.broadcast(bitmap), held, "left_semi" if members else "left_anti")
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -19,14 +19,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridmix.llm.hashing import mixed
+from gridmix.llm.hashing import mixed, slices
 from gridmix.llm.tables import read
 from gridmix.session import work_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 SHARD_IDS = 1 << 21
-CACHED_PIECES = 1 << 19
+CACHED_PIECES = 1 << 18
+CACHED_CHARS = 1 << 23
 PIECES_AT_ONCE = 1000
 
 SHARD_SCHEMA = (
@@ -71,7 +72,7 @@ class PieceEncoder:
                 pending.append(piece)
                 return code
 
-        self.codes = Codes()
+        self.codes, self.chars = Codes(), 0
         self.ids = np.zeros(1 << 20, self.id_type)
         self.ends = np.zeros(1 << 16, np.int64)
         self.whole = np.zeros(1 << 16, bool)
@@ -112,10 +113,11 @@ class PieceEncoder:
         self.whole[self.known : count] = whole
         self.ids[start : ends[-1]] = found
         self.known = count
+        self.chars += sum(map(len, self.pending))
         self.pending.clear()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.codes) > CACHED_PIECES:
+        if len(self.codes) > CACHED_PIECES or self.chars > CACHED_CHARS:
             self._forget()
         split = [text.replace("\n", " \n").split(" ") for text in texts]
         coded = [np.fromiter(map(self.codes.__getitem__, pieces[1:]), np.int64, len(pieces) - 1) for pieces in split]
@@ -226,7 +228,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         def shard() -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([_shard(part, number, doc_ids, ids, encoder.id_type)], arrow)
 
-        for batch in batches:
+        for batch, _ in slices(batches):
             for start in range(0, len(batch), 256):
                 some = batch.slice(start, 256)
                 texts = [text or "" for text in some.column("text").to_pylist()]

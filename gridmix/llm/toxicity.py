@@ -146,16 +146,20 @@ def fitted(docs: DataFrame, labels: DataFrame) -> Classifier:
     return Classifier(slots, weights[:-1], float(weights[-1]))
 
 
-def with_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
-    """``docs`` with ``toxicity``, from 0 to 1, of each whole text; a null text is scored as an empty one."""
+def with_toxicity(docs: DataFrame, model: Classifier, column: str = "toxicity") -> DataFrame:
+    """``docs`` with the toxicity, from 0 to 1, of each whole text; a null text is scored as an empty one.
+
+    It stands in ``column``, which replaces one of that name.
+    """
+    docs = docs.drop(column)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
             rows, found = _chosen(texts, model.slots)
             logits = model.intercept + np.bincount(rows, model.weights[found], len(texts))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(logits, -30, 30))))], schema=None, names=[*batch.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(logits, -30, 30))))], schema=None, names=[*batch.schema.names, column])
 
-    return docs.mapInArrow(score, docs.withColumn("toxicity", F.lit(0.0)).schema)
+    return docs.mapInArrow(score, docs.withColumn(column, F.lit(0.0)).schema)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

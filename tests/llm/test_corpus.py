@@ -100,11 +100,11 @@ def test_repeated_strings_agree_with_looking_at_every_place(docs, no_docs):
 
 def test_benchmark_items_are_found_inside_documents(spark, docs, no_docs):
     part = " ".join(sentence(1, 3000).split()[500:540])
-    items = spark.createDataFrame([(1, part.upper().replace("ÜBER", "Über")), (2, sentence(9)), (3, "one two"), (4, None), (None, part)], "item_id long, text string")
+    items = spark.createDataFrame([(1, part.upper().replace("ÜBER", "Über")), (2, sentence(9)), (3, "ONE two"), (4, None), (6, "two one"), (7, " "), (None, part)], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.containment) for r in decontamination.contained_items(docs, items).collect()}
-    assert found == {(5, 1, 1.0), (6, 1, 1.0), (5, None, 1.0), (6, None, 1.0)}
+    assert found == {(5, 1, 1.0), (6, 1, 1.0), (5, None, 1.0), (6, None, 1.0), (3, 3, 1.0), (4, 3, 1.0)}
     clean = decontamination.without_items(docs, items)
-    assert clean.columns == docs.columns and clean.count() == len(odd_rows()) - 2
+    assert clean.columns == docs.columns and clean.count() == len(odd_rows()) - 4
     assert decontamination.contained_items(no_docs, items).count() == 0
     assert decontamination.without_items(docs, items.limit(0)).count() == len(odd_rows())
 
