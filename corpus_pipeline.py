@@ -8,6 +8,7 @@ items go, and the rest is drawn to the target mixture before it is encoded.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridmix.llm.decontamination import without_items
 from gridmix.llm.jaccard_join import first_of_groups
@@ -22,7 +23,8 @@ MIXTURE_SHARE = 0.9
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier scores below one half."""
-    return with_toxicity(docs, fitted(docs, read(spark, sf_dir, "labels"))).where("toxicity < 0.5").drop("toxicity")
+    score = "toxicity_of_row"
+    return with_toxicity(docs, fitted(docs, read(spark, sf_dir, "labels")), score).where(f"{score} < 0.5").drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +39,11 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn so that domains, languages and sources come near their target weights."""
-    return mixed(with_domain(docs), budget_share=MIXTURE_SHARE, most_epochs=1).select(*docs.columns)
+    read_here = ["doc_id", "text", "lang", "source"]
+    # other columns travel in one, so that none is taken for a column of the mixture
+    others = F.struct(F.lit(None).alias("none"), *(c for c in docs.columns if c not in read_here)).alias("others")
+    chosen = mixed(with_domain(docs.select(*read_here, others)), budget_share=MIXTURE_SHARE, most_epochs=1)
+    return chosen.select(*(c if c in read_here else f"others.{c}" for c in docs.columns))
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
