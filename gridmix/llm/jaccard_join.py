@@ -2,9 +2,10 @@
 
 A T-occurrence search in the manner of DivideSkip. Two sets that overlap
 enough must share one of their rarest shingles, so only these short inverted
-lists are merged (by Spark's shuffle on the shingle); the long lists of
-frequent shingles are never read as lists, but probed by binary search in the
-sorted shingles of each candidate pair.
+lists are merged: Spark's sorted shuffle brings them together, and the lists that
+a pair has in common are counted. The long lists of frequent shingles are never
+read as lists, but probed by binary search in the sorted shingles of each
+candidate pair, those with most short lists in common first.
 """
 
 from __future__ import annotations
@@ -115,13 +116,17 @@ def _can_link(a: str, b: str) -> str:
     return " and ".join(f"{100 + SIMILAR_PERCENT} * ({x}.n - {x}.rarer) >= {needed}" for x in (a, b))
 
 
-def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole shingle sets overlap enough."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("row_key"))
+    keys = signed.select("number", "row_key")
+    for end in ("a", "b"):
+        pairs = pairs.join(keys.select(F.col("number").alias(end), F.col("row_key").alias(f"key_{end}")), end)
+    pairs = written_once(pairs, "pairs")
+    ends = pairs.select(F.explode(F.array("key_a", "key_b")).alias("row_key"))
     texts = possible_members(docs.select("row_key", "text"), "row_key", bitmap_of(ends, "row_key"))
-    sides = pairs.join(texts.select(F.col("row_key").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("row_key").alias("b"), F.col("text").alias("text_b")), "b"
-    )
+    sides = pairs
+    for end in ("a", "b"):
+        sides = sides.join(texts.select(F.col("row_key").alias(f"key_{end}"), F.col("text").alias(f"text_{end}")), f"key_{end}")
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts_a in slices(batches, "text_a"):
@@ -137,34 +142,54 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return sides.select("a", "b", "text_a", "text_b").mapInArrow(probe, "a long, b long").distinct()
 
 
+def _one_of_each_set(signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``signed`` that stand for their set: only those of sets with copies are shuffled."""
+    copies = signed.select("number", "low", "high").join(sets.where("copies > 1").select("low", "high", "node"), ["low", "high"])
+    copies = written_once(copies.where("number != node").select("number"), "copies")
+    bitmap = bitmap_of(copies, "number")
+    checked = possible_members(signed, "number", bitmap).join(copies, "number", "left_anti")
+    return possible_members(signed, "number", bitmap, members=False).union(checked.select(*signed.columns))
+
+
 def _grouped(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``row_key`` and ``n_shingles`` of each row, with its group's ``root`` and smallest id (null without words)."""
     docs = keyed(docs)
-    signed = written_once(_signatures(docs, _shingle_counters(docs)), "shingles")
-    # copies are one node from here on: their rows are combined before the shuffle
-    sets = (
-        signed.where("n_shingles > 0")
-        .groupBy("low", "high")
-        .agg(F.min("row_key").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("rare").alias("rare"))
+    # rows written side by side get neighbouring numbers, which travel in fewer bytes than keys
+    rows = written_once(_signatures(docs, _shingle_counters(docs)).withColumn("number", F.monotonically_increasing_id()), "shingles")
+    signed = rows.where("n_shingles > 0")
+    # copies are one node from here on
+    sets = written_once(
+        signed.groupBy("low", "high").agg(F.min("number").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "sets"
     )
     # in a list, the document with the fewest rarer shingles is the most typical one: the others are compared with it first
     lists = Window.partitionBy("shingle").orderBy("rarer", "node")
     own = F.struct("node", "n", "rarer")
     shared = (
-        _postings(sets)
+        _postings(_one_of_each_set(signed, sets).withColumnRenamed("number", "node"))
         .withColumns({"own": own, "typical": F.first(own).over(lists), "after": F.lead("node").over(lists)})
         .where("after is not null or typical.node != node")
         .select("shingle", "own", "typical")
     )
     shared = written_once(shared, "postings")
+    # merging the short lists counts how many of them each pair has in common
     pairs = shared.where("typical.node != own.node and " + _can_link("typical", "own"))
-    pairs = written_once(pairs.selectExpr("typical.node as a", "own.node as b").distinct(), "pairs")
-    links = written_once(_linked(pairs, docs), "linked")
+    pairs = written_once(pairs.groupBy(F.col("typical.node").alias("a"), F.col("own.node").alias("b")).agg(F.count("*").alias("lists")), "pairs")
+    best = pairs.groupBy("b").agg(F.max(F.struct("lists", "a")).alias("most")).select("most.a", "b")
+    links = written_once(_linked(best, signed, docs), "linked")
+
+    def apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+        """The pairs that no chain of links connects yet."""
+        for end in ("a", "b"):
+            pairs = pairs.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
+        return pairs.where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b")
+
+    typical = apart(pairs.select("a", "b"), components(links)).join(best, ["a", "b"], "left_anti")
+    links = written_once(links.union(_linked(typical, signed, docs)), "linked")
     roots = components(links)
     # most groups are whole by now; what may still link across groups is compared outright
     member = shared.join(roots, F.col("own.node") == F.col("node"), "left").select("shingle", "own", F.coalesce("root", "own.node").alias("root"))
     split = member.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("shingle")
-    open_ = member.join(split, "shingle")
+    open_ = written_once(member.join(split, "shingle"), "open")
     rest = (
         open_.selectExpr("shingle", "own as l", "root as l_root")
         .join(open_.selectExpr("shingle", "own as r", "root as r_root"), "shingle")
@@ -173,18 +198,11 @@ def _grouped(docs: DataFrame) -> DataFrame:
         .distinct()
         .join(pairs, ["a", "b"], "left_anti")
     )
-    rest = written_once(rest, "pairs")
-    roots = components(written_once(links.union(_linked(rest, docs)), "linked"))
-    named = (
-        signed.where("n_shingles > 0")
-        .groupBy("low", "high")
-        .agg(F.min("row_key").alias("node"), F.min("doc_id").alias("first_id"))
-        .join(roots, "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-    )
+    roots = components(written_once(links.union(_linked(rest, signed, docs)), "linked"))
+    named = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = named.join(smallest, "root").select("low", "high", "root", "component_id")
-    return signed.join(groups, ["low", "high"], "left").select(
+    return rows.join(groups, ["low", "high"], "left").select(
         "doc_id", "row_key", "n_shingles", *(F.when(F.col("n_shingles") > 0, F.col(c)).alias(c) for c in ("root", "component_id"))
     )
 
