@@ -186,17 +186,22 @@ def test_swapped_groups_pull_their_weight_to_zero():
     assert abs(held[1]) < 0.1 * abs(free[1])
 
 
-def test_nearest_codes_agree_with_comparing_all(spark):
+@pytest.mark.parametrize(("components", "rows"), [(64, 300), (150, 120), (64, 8)])
+def test_nearest_codes_agree_with_comparing_all(spark, components, rows):
     pick = random.Random(5)
-    codes = [(i, pick.getrandbits(63) if i % 3 else 77) for i in range(300)]
-    frame = spark.createDataFrame(codes, "vec_id long, code long")
-    found = {(r.vec_id, r["rank"], r.neighbour, r.distance) for r in nearest_codes.nearest_codes(frame, frame.where("vec_id % 20 = 0"), 5).collect()}
-    expected = set()
-    for query, code in codes[::20]:
-        near = sorted((bin(code ^ other).count("1"), i) for i, other in codes if i != query)[:5]
-        expected |= {(query, rank + 1, i, distance) for rank, (distance, i) in enumerate(near)}
-    assert found == expected
-    assert nearest_codes.nearest_codes(frame.limit(0), frame.limit(0)).count() == 0
+    vectors = [(i, [pick.uniform(-1, 1) if i % 3 else 1.0 for _ in range(components)]) for i in range(rows)]
+    # an id with two vectors, one vector that lacks a component, and one that is missing
+    vectors += [(20, vectors[1][1]), (rows, [None, *vectors[2][1][1:]]), (rows + 1, None), (None, vectors[0][1])]
+    codes = nearest_codes.binary_codes(spark.createDataFrame(vectors, "vec_id long, embedding array<double>")).persist()
+    found = nearest_codes.nearest_codes(codes, codes.where("vec_id % 20 = 0"), 5)
+    signs = [(i, [c is not None and c > 0 for c in v]) for i, v in vectors if v and i is not None]
+    expected = []
+    for query, code in signs:
+        if query % 20 == 0:
+            near = sorted((sum(a != b for a, b in zip(code, other, strict=True)), i) for i, other in signs if i != query)[:5]
+            expected += [(query, rank + 1, i, distance) for rank, (distance, i) in enumerate(near)]
+    assert sorted(tuple(row) for row in found.collect()) == sorted(expected)
+    assert nearest_codes.nearest_codes(codes.limit(0), codes.limit(0)).count() == 0
 
 
 def test_token_files_hold_every_text(spark, docs, scratch):
