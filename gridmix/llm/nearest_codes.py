@@ -55,7 +55,8 @@ def _met(asked: DataFrame, indexed: DataFrame, bits: int, radius: int) -> DataFr
     apart = _bits_apart(_segments("query", bits), _segments("code", bits))
     first = (F.array_min(apart) == radius) & (F.array_position(apart, radius) == F.col("segment") + 1)
     distance = F.aggregate(_bits_apart(F.col("query"), F.col("code")), F.lit(0), lambda total, n: total + n)
-    return probes.drop("own", "flip").join(index, ["segment", "value"]).where(first).select("query", distance.alias("distance"), F.explode("ids").alias("neighbour"))
+    # Spark estimates the probes by the few queries that they are made of, and would broadcast them
+    return probes.drop("own", "flip").join(index.hint("merge"), ["segment", "value"]).where(first).select("query", distance.alias("distance"), F.explode("ids").alias("neighbour"))
 
 
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
