@@ -1,24 +1,74 @@
 """Exact nearest neighbours of binary codes by incremental multi-index hashing.
 
-Codes are cut into segments, and codes meet queries by an equi-join on the
-value of a segment. A query looks up all values within a radius that grows one
-bit a round. Once every segment was searched to radius r, a code not met yet
-differs in at least ``segments * (r + 1)`` bits, so a query is done as soon as
-its k-th verified distance is below that; only the others go on.
+Codes are split into segments, each with an index of its own. A query looks up
+all segment values within a radius that grows one bit at a time. Once every
+segment was searched to radius r, a code not met yet differs in at least
+``segments * (r + 1)`` bits, so the search ends as soon as the k-th verified
+distance is below that. Blocks of codes are indexed and searched side by side.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmix.llm.tables import read, written_once
 
 WORD_BITS = 64
+SEGMENT_BITS = 16
 NEIGHBOURS = 10
 QUERY_EVERY = 20
-#: With this many codes or more, segments have 16 bits instead of 8, so that a value leads to a few codes only.
-MANY_CODES = 4096
+BLOCK_CODES = 8192
+BLOCK_QUERIES = 1024
+_flips: dict[int, np.ndarray] = {}
+
+
+def _flips_of(radius: int) -> np.ndarray:
+    """All segment values with ``radius`` bits set."""
+    if radius not in _flips:
+        _flips[radius] = np.array([sum(1 << b for b in bits) for bits in combinations(range(SEGMENT_BITS), radius)], np.int64)
+    return _flips[radius]
+
+
+class SegmentIndex:
+    """The codes of one block, one row of 64-bit words for each, sorted by the value of each segment."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes = codes
+        self.order, self.first = [], []
+        for values in self._segments(codes).T:
+            self.order.append(np.argsort(values, kind="stable"))
+            self.first.append(np.concatenate([[0], np.cumsum(np.bincount(values, minlength=1 << SEGMENT_BITS))]))
+
+    @staticmethod
+    def _segments(codes: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(codes).view(np.uint16).astype(np.int64)
+
+    def nearest(self, query: np.ndarray, held: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and distances of all codes up to the distance at which ``held`` (rows of each code) sums to k."""
+        seen = np.zeros(len(self.codes), bool)
+        parts = self._segments(query[None])[0].tolist()
+        for radius in range(SEGMENT_BITS + 1):
+            for segment, part in enumerate(parts):
+                values = part ^ _flips_of(radius)
+                first, last = self.first[segment][values], self.first[segment][values + 1]
+                for a, b in zip(first[last > first], last[last > first], strict=True):
+                    seen[self.order[segment][a:b]] = True
+            found = np.flatnonzero(seen)
+            distance = np.bitwise_count(self.codes[found] ^ query).sum(axis=1, dtype=np.int64)
+            order = np.argsort(distance, kind="stable")
+            found, distance = found[order], distance[order]
+            enough = np.searchsorted(np.cumsum(held[found]), k)
+            if enough < len(found) and distance[enough] < len(parts) * (radius + 1):
+                near = distance <= distance[enough]
+                return found[near], distance[near]
+            if len(found) == len(self.codes):
+                break
+        return found, distance
 
 
 def binary_codes(vectors: DataFrame) -> DataFrame:
@@ -35,68 +85,59 @@ def binary_codes(vectors: DataFrame) -> DataFrame:
     return vectors.where("vec_id is not null and embedding is not null").select("vec_id", F.transform(words, word).alias("code"))
 
 
-def _segments(code: str, bits: int) -> Column:
-    cut = lambda word: F.array(*(F.shiftrightunsigned(word, at).bitwiseAND((1 << bits) - 1).cast("int") for at in range(0, WORD_BITS, bits)))
-    return F.flatten(F.transform(code, cut))
-
-
-def _bits_apart(a: Column, b: Column) -> Column:
-    """How many bits differ at each place; what one side lacks counts as zero bits."""
-    return F.zip_with(a, b, lambda x, y: F.bit_count(F.coalesce(x, F.lit(0)).bitwiseXOR(F.coalesce(y, F.lit(0)))))
-
-
-def _met(asked: DataFrame, indexed: DataFrame, bits: int, radius: int) -> DataFrame:
-    """Codes with a segment ``radius`` bits from the query's and none nearer; each comes once over all rounds."""
-    # the values with so many bits set are worked out once, when Spark plans the query
-    flips = F.expr(f"filter(sequence(0, {(1 << bits) - 1}), x -> bit_count(x) = {radius})")
-    probes = asked.select(F.col("code").alias("query"), F.posexplode(_segments("code", bits)).alias("segment", "own"))
-    probes = probes.select("query", "segment", F.explode(flips).alias("flip"), "own").withColumn("value", F.col("own").bitwiseXOR(F.col("flip")))
-    index = indexed.select("code", "ids", F.posexplode(_segments("code", bits)).alias("segment", "value"))
-    apart = _bits_apart(_segments("query", bits), _segments("code", bits))
-    first = (F.array_min(apart) == radius) & (F.array_position(apart, radius) == F.col("segment") + 1)
-    distance = F.aggregate(_bits_apart(F.col("query"), F.col("code")), F.lit(0), lambda total, n: total + n)
-    # Spark estimates the probes by the few queries that they are made of, and would broadcast them
-    return probes.drop("own", "flip").join(index.hint("merge"), ["segment", "value"]).where(first).select("query", distance.alias("distance"), F.explode("ids").alias("neighbour"))
-
-
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The ``k`` nearest rows of ``codes`` for each row of ``queries`` by Hamming distance, ties by the smaller id.
 
     Both have ``vec_id`` and ``code``. A row isn't its own neighbour, nor is any
     other row of its id; an id with several codes can be found by each of them.
-    Rows with one code are indexed once, with as many of their smallest ids as
-    an answer can hold.
+    A shorter code counts as zero beyond its end. Rows with one code are indexed
+    once, with as many of their smallest ids as an answer can hold.
     """
     several = codes.distinct().groupBy("vec_id").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
     need = k + several
+    rank = F.row_number().over(Window.partitionBy("code").orderBy("vec_id"))
     # each task keeps a code's smallest ids before the shuffle brings them together
     local = F.row_number().over(Window.partitionBy("code", "part").orderBy("vec_id"))
     ids = codes.distinct().withColumn("part", F.pmod(F.hash("vec_id"), F.lit(64))).withColumn("rank", local).where(F.col("rank") <= need)
-    ids = ids.withColumn("rank", F.row_number().over(Window.partitionBy("code").orderBy("vec_id"))).where(F.col("rank") <= need)
+    ids = ids.withColumn("rank", rank).where(F.col("rank") <= need)
     indexed = written_once(ids.groupBy("code").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")), "codes")
-    n_codes, n_ids, words = indexed.agg(F.count("*"), F.sum(F.size("ids")), F.max(F.size("code"))).first()
-    bits = 16 if n_codes >= MANY_CODES else 8
-    best = Window.partitionBy("query").orderBy("distance", "neighbour")
     asked = written_once(queries.select("code").distinct(), "queries")
-    near = asked.select(F.col("code").alias("query"), F.lit(0).alias("distance"), F.lit(0).cast(codes.schema["vec_id"].dataType).alias("neighbour")).limit(0)
-    answers = []
-    for radius in range(bits + 1 if n_codes else 0):
-        near = near.union(_met(asked, indexed, bits, radius)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= need).drop("rank")
-        near = written_once(near, "near")
-        covered = words * WORD_BITS // bits * (radius + 1)
-        held = near.groupBy("query").agg(F.count("*").alias("held"), F.max("distance").alias("farthest"))
-        done = held.where((F.col("held") >= n_ids) | (F.col("held") >= need) & (F.col("farthest") < covered)).select("query")
-        answers.append(near.join(done, "query"))
-        asked = written_once(asked.join(done, F.col("code") == F.col("query"), "left_anti"), "queries")
-        near = near.join(done, "query", "left_anti")
-        if asked.isEmpty():
-            break
-    found = near
-    for answer in answers:
-        found = found.union(answer)
-    lists = found.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("distance", "neighbour"))).alias("near"))
+    n_codes, words = indexed.agg(F.count("*"), F.coalesce(F.max(F.size("code")), F.lit(1))).first()
+    blocks, parts = 1 + n_codes // BLOCK_CODES, 1 + asked.count() // BLOCK_QUERIES
+
+    def matrix(codes: pd.Series) -> np.ndarray:
+        rows = np.zeros((len(codes), words), np.int64)
+        for row, code in zip(rows, codes, strict=True):
+            row[: len(code)] = code
+        return rows.view(np.uint64)
+
+    def spread(df: DataFrame, own: str, own_count: int, other: str, count: int) -> DataFrame:
+        mine = F.pmod(F.xxhash64("code"), F.lit(own_count)).cast("int").alias(own)
+        return df.select("*", mine, F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(other))
+
+    def search(indexed: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        index, held, rows = SegmentIndex(matrix(indexed["code"])), indexed["ids"].map(len).to_numpy(), []
+        for code, query in zip(asked["code"], matrix(asked["code"]), strict=True) if len(indexed) else []:
+            found, distance = index.nearest(query, held, need)
+            rows.append(pd.DataFrame({"code": [code] * len(found), "distance": distance, "ids": indexed["ids"].to_numpy()[found]}))
+        return pd.concat(rows) if rows else pd.DataFrame({"code": [], "distance": [], "ids": []})
+
+    answers = (
+        spread(indexed, "block", blocks, "part", parts)
+        .groupBy("block", "part")
+        .cogroup(spread(asked, "part", parts, "block", blocks).groupBy("block", "part"))
+        .applyInPandas(search, "code array<long>, distance int, ids array<long>")
+        .select("code", "distance", F.explode("ids").alias("neighbour"))
+    )
+    best = Window.partitionBy("code").orderBy("distance", "neighbour")
+    answers = (
+        answers.withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= need)
+        .groupBy("code")
+        .agg(F.array_sort(F.collect_list(F.struct("distance", "neighbour"))).alias("near"))
+    )
     others = F.slice(F.filter("near", lambda n: n.neighbour != F.col("vec_id")), 1, k)
-    return queries.join(lists, F.col("code") == F.col("query")).select("vec_id", F.posexplode(others).alias("rank", "n")).select(
+    return queries.join(answers, "code").select("vec_id", F.posexplode(others).alias("rank", "n")).select(
         "vec_id", (F.col("rank") + 1).alias("rank"), "n.neighbour", "n.distance"
     )
 
