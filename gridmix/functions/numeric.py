@@ -34,8 +34,11 @@ def half_up(c: Column | str, decimals: int) -> Column:
 
 
 def exact(c: Column | str, scale: int = 2) -> Column:
-    """The measure as a DECIMAL with ``scale`` decimals and 16 digits before them, ready for exact sums."""
-    return _col(c).cast(DecimalType(16 + scale, scale))
+    """The measure as a DECIMAL with ``scale`` decimals and 16 digits before them, ready for exact sums.
+
+    A value of 10^16 or more, which no plant or area can have, is NULL and adds nothing.
+    """
+    return _col(c).try_cast(DecimalType(16 + scale, scale))
 
 
 def dsum(c: Column | str, scale: int = 2) -> Column:

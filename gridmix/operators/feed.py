@@ -36,6 +36,8 @@ FEED_COLUMNS = [
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 INSTANT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 READING_SCALE = 12
+#: Readings of this many MW or more are damaged text, not measurements.
+ABSURD_MW = 1e16
 #: The day an instant falls on in UTC, whatever the session's time zone.
 UTC_DAY = "date_from_unix_date(cast(floor(unix_seconds(instant) / 86400) as int))"
 
@@ -69,10 +71,11 @@ def canonical_subsystem(code: Column, name: Column) -> Column:
 
 def with_parsed(feed: DataFrame) -> DataFrame:
     """Feed columns plus the parsed reading and the first rejection reason (NULL when valid)."""
+    value = parse_plain_decimal(F.col("val_geracao"))
     parsed = feed.withColumns(
         {
             "instant": parse_instant(F.col("din_instante")),
-            "mw": parse_plain_decimal(F.col("val_geracao")),
+            "mw": F.when(F.abs(value) < ABSURD_MW, value),
             "source": canonical_source(F.col("nom_tipousina")),
             "subsystem": canonical_subsystem(F.col("id_subsistema"), F.col("nom_subsistema")),
         }

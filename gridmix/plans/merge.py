@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from gridmix.operators import feed as feed_ops
 from gridmix.operators import load as load_ops
 from gridmix.operators.feed import latest_per_key
-from gridmix.sources.tables_io import append_partitions
+from gridmix.session import unique_name
+from gridmix.sources.tables_io import append_partitions, recorded
 
 PERIOD = "period"
 READING_KEYS, READING_ORDER = ["id_usina", "instant"], ["landed_at", "mw"]
 LOAD_KEYS, LOAD_ORDER = ["cod_areacarga", "day"], ["landed_at", "load_mw"]
+VERSIONS_SCHEMA = "number int, path string"
 READINGS_SCHEMA = (
     "id_usina bigint, instant timestamp, source string, subsystem string, mw double, ano int, landed_at timestamp, period date"
 )
@@ -94,3 +96,37 @@ def clean_readings_table(spark: SparkSession, target: str) -> DataFrame:
     """The latest reading per plant and instant of the table at ``target``."""
     stored = spark.read.schema(READINGS_SCHEMA).parquet(target)
     return latest_per_key(stored, READING_KEYS, READING_ORDER, feed_ops.READING_COLUMNS)
+
+
+def current_readings(spark: SparkSession, store: str) -> str:
+    """The folder that holds the readings table of ``store`` now: the first one, or the last compacted one."""
+    versions = recorded(spark, f"{store}/versions", VERSIONS_SCHEMA)
+    return max(versions, default=(0, f"{store}/readings"))[1]
+
+
+def compact_readings(spark: SparkSession, store: str) -> DataFrame:
+    """Replace the readings table of ``store`` by one without repeated and superseded readings.
+
+    The compacted table is written beside the old one, and one appended line
+    then makes it the current one, so a stop midway leaves the old table in
+    place. No file is deleted. Returns per year of the reading how many rows
+    there were and are, and how many went as repeats of the reading that stays
+    (same landing and value) or as superseded ones.
+    """
+    old = current_readings(spark, store)
+    number = 1 + len(recorded(spark, f"{store}/versions", VERSIONS_SCHEMA))
+    new = f"{store}/{unique_name(f'readings-{number}')}"
+    stored = spark.read.schema(READINGS_SCHEMA).parquet(old)
+    # copies are counted in each task before the shuffle
+    alike = stored.groupBy(*READING_KEYS, *READING_ORDER).agg(F.count("*").alias("n"))
+    kept = alike.groupBy(*READING_KEYS).agg(F.sum("n").alias("before"), F.max(F.struct(*READING_ORDER, "n")).alias("kept"))
+    report = kept.groupBy(F.year(F.expr(feed_ops.UTC_DAY)).alias("year")).agg(
+        F.sum("before").alias("rows_before"),
+        F.count("*").alias("rows_after"),
+        F.sum(F.col("kept.n") - 1).alias("repeats_removed"),
+        F.sum(F.col("before") - F.col("kept.n")).alias("superseded_removed"),
+    )
+    latest = feed_ops.with_month(clean_readings_table(spark, old))
+    append_partitions(latest, new, [PERIOD])
+    spark.createDataFrame([(number, new)], VERSIONS_SCHEMA).write.mode("append").parquet(f"{store}/versions")
+    return report

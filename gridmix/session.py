@@ -48,7 +48,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def unique_name(name: str) -> str:
+    """``name`` with an ending that no other run has."""
+    return f"{name}-{uuid.uuid4().hex[:12]}"
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{root}/{unique_name(name)}"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from gridmix.session import work_dir
 
@@ -59,6 +59,14 @@ def written(spark: SparkSession, df: DataFrame, path: str, partition_by: list[st
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
+def recorded(spark: SparkSession, path: str, schema: str) -> list[Row]:
+    """The rows of a small log table at ``path``; none if nothing was ever appended to it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target):
+        return []
+    return spark.read.schema(schema).parquet(path).collect()
+
+
 def staged(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """Write ``df`` once to a new folder under the shared checkpoint root and read it back.
 
