@@ -27,7 +27,7 @@ from gridmix.llm.hashing import slices
 from gridmix.llm.tables import read, written_once
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
-CACHED_PIECES = 200_000
+CACHED_PIECES = 400_000
 CACHED_CHARS = 1 << 24
 PIECES_AT_ONCE = 1000
 BLOCK_LINKS = 1 << 21

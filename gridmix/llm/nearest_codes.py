@@ -38,7 +38,7 @@ class SegmentIndex:
     """The codes of one block, one row of 64-bit words for each, sorted by the value of each segment."""
 
     def __init__(self, codes: np.ndarray):
-        self.codes = codes
+        self.size, self.words = len(codes), [np.ascontiguousarray(word) for word in codes.T]
         self.order, self.first = [], []
         for values in self._segments(codes).T:
             self.order.append(np.argsort(values, kind="stable"))
@@ -50,7 +50,7 @@ class SegmentIndex:
 
     def nearest(self, query: np.ndarray, held: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and distances of all codes up to the distance at which ``held`` (rows of each code) sums to k."""
-        seen = np.zeros(len(self.codes), bool)
+        seen = np.zeros(self.size, bool)
         parts = self._segments(query[None])[0].tolist()
         for radius in range(SEGMENT_BITS + 1):
             for segment, part in enumerate(parts):
@@ -59,14 +59,14 @@ class SegmentIndex:
                 for a, b in zip(first[last > first], last[last > first], strict=True):
                     seen[self.order[segment][a:b]] = True
             found = np.flatnonzero(seen)
-            distance = np.bitwise_count(self.codes[found] ^ query).sum(axis=1, dtype=np.int64)
+            distance = sum(np.bitwise_count(word[found] ^ own).astype(np.int64) for word, own in zip(self.words, query, strict=True))
             order = np.argsort(distance, kind="stable")
             found, distance = found[order], distance[order]
             enough = np.searchsorted(np.cumsum(held[found]), k)
             if enough < len(found) and distance[enough] < len(parts) * (radius + 1):
                 near = distance <= distance[enough]
                 return found[near], distance[near]
-            if len(found) == len(self.codes):
+            if len(found) == self.size:
                 break
         return found, distance
 
@@ -101,7 +101,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
     ids = codes.distinct().withColumn("part", F.pmod(F.hash("vec_id"), F.lit(64))).withColumn("rank", local).where(F.col("rank") <= need)
     ids = ids.withColumn("rank", rank).where(F.col("rank") <= need)
     indexed = written_once(ids.groupBy("code").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")), "codes")
-    asked = written_once(queries.select("code").distinct(), "queries")
+    # a code travels as a number until the answers are complete
+    asked = written_once(queries.select("code").distinct().withColumn("query", F.monotonically_increasing_id()), "queries")
     n_codes, words = indexed.agg(F.count("*"), F.coalesce(F.max(F.size("code")), F.lit(1))).first()
     blocks, parts = 1 + n_codes // BLOCK_CODES, 1 + asked.count() // BLOCK_QUERIES
 
@@ -117,27 +118,27 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
 
     def search(indexed: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         index, held, rows = SegmentIndex(matrix(indexed["code"])), indexed["ids"].map(len).to_numpy(), []
-        for code, query in zip(asked["code"], matrix(asked["code"]), strict=True) if len(indexed) else []:
-            found, distance = index.nearest(query, held, need)
-            rows.append(pd.DataFrame({"code": [code] * len(found), "distance": distance, "ids": indexed["ids"].to_numpy()[found]}))
-        return pd.concat(rows) if rows else pd.DataFrame({"code": [], "distance": [], "ids": []})
+        for query, code in zip(asked["query"], matrix(asked["code"]), strict=True) if len(indexed) else []:
+            found, distance = index.nearest(code, held, need)
+            rows.append(pd.DataFrame({"query": query, "distance": distance, "ids": indexed["ids"].to_numpy()[found]}))
+        return pd.concat(rows) if rows else pd.DataFrame({"query": [], "distance": [], "ids": []})
 
     answers = (
         spread(indexed, "block", blocks, "part", parts)
         .groupBy("block", "part")
         .cogroup(spread(asked, "part", parts, "block", blocks).groupBy("block", "part"))
-        .applyInPandas(search, "code array<long>, distance int, ids array<long>")
-        .select("code", "distance", F.explode("ids").alias("neighbour"))
+        .applyInPandas(search, "query long, distance int, ids array<long>")
+        .select("query", "distance", F.explode("ids").alias("neighbour"))
     )
-    best = Window.partitionBy("code").orderBy("distance", "neighbour")
+    best = Window.partitionBy("query").orderBy("distance", "neighbour")
     answers = (
         answers.withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= need)
-        .groupBy("code")
+        .groupBy("query")
         .agg(F.array_sort(F.collect_list(F.struct("distance", "neighbour"))).alias("near"))
     )
     others = F.slice(F.filter("near", lambda n: n.neighbour != F.col("vec_id")), 1, k)
-    return queries.join(answers, "code").select("vec_id", F.posexplode(others).alias("rank", "n")).select(
+    return queries.join(asked, "code").join(answers, "query").select("vec_id", F.posexplode(others).alias("rank", "n")).select(
         "vec_id", (F.col("rank") + 1).alias("rank"), "n.neighbour", "n.distance"
     )
 
