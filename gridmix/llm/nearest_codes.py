@@ -22,7 +22,7 @@ WORD_BITS = 64
 SEGMENT_BITS = 16
 NEIGHBOURS = 10
 QUERY_EVERY = 20
-BLOCK_CODES = 8192
+BLOCK_CODES = 1 << 16
 BLOCK_QUERIES = 1024
 _flips: dict[int, np.ndarray] = {}
 
@@ -56,8 +56,9 @@ class SegmentIndex:
             for segment, part in enumerate(parts):
                 values = part ^ _flips_of(radius)
                 first, last = self.first[segment][values], self.first[segment][values + 1]
-                for a, b in zip(first[last > first], last[last > first], strict=True):
-                    seen[self.order[segment][a:b]] = True
+                count = last - first
+                places = np.arange(count.sum()) + np.repeat(last - np.cumsum(count), count)
+                seen[self.order[segment][places]] = True
             found = np.flatnonzero(seen)
             distance = sum(np.bitwise_count(word[found] ^ own).astype(np.int64) for word, own in zip(self.words, query, strict=True))
             order = np.argsort(distance, kind="stable")
