@@ -3,11 +3,12 @@
 import datetime as dt
 
 import pytest
+from compare import compare, duck
 from pyspark.sql import functions as F
 
 from gridmix.operators import feed as feed_ops
 from gridmix.operators.prepare import clean_and_enrich
-from gridmix.plans import merge, star_export, updates
+from gridmix.plans import merge, star_export, star_export_sql, updates
 from gridmix.sources.tables_io import append_partitions
 
 FEED = (
@@ -82,3 +83,9 @@ def test_star_has_one_dimension_row_for_each_key(spark, scratch):
         star_export.check_keys(found, register, "id_usina")
     with pytest.raises(ValueError, match="id_usina"):
         star_export.check_keys(found.where(F.col("id_usina") == 1), register.union(register), "id_usina")
+
+
+def test_star_facts_match_their_reference_sql(spark, data_root, scratch):
+    for scale in ("sf0.001", "odd"):
+        found = star_export.bi_star_export(spark, f"{data_root}/{scale}", f"{scratch}/{scale}")
+        assert compare(found, duck(f"{data_root}/{scale}"), star_export_sql.GENERATION_FACTS) == []
