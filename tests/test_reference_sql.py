@@ -8,6 +8,8 @@ from gridmix.plans import (
     assets_sql,
     batch,
     batch_sql,
+    comparisons,
+    comparisons_sql,
     dashboard,
     dashboard_sql,
     feed,
@@ -22,6 +24,7 @@ CASES = [
     *[(feed, name, sql) for name, sql in feed_sql.SQL_BY_JOB.items()],
     *[(assets, name, sql) for name, sql in assets_sql.SQL_BY_JOB.items()],
     *[(batch, name, sql) for name, sql in batch_sql.SQL_BY_JOB.items()],
+    *[(comparisons, name, sql) for name, sql in comparisons_sql.SQL_BY_JOB.items()],
 ]
 
 
