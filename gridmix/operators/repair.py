@@ -57,9 +57,9 @@ def monthly_gap_fill(fact: DataFrame) -> DataFrame:
     """Each plant's months from its first to its last one, with estimates for those that are missing.
 
     The simple estimate is the mean of the nearest observed months before and
-    after. The better one adds how far the plant's same calendar month lay from
-    that in other years, drawn towards zero where few years are known. Both are
-    tested on the observed months; a plant keeps the one with the smaller error.
+    after, the other one that of the same calendar month in the plant's other
+    years. Both are tested on the observed months; a plant keeps the one with
+    the smaller error.
     """
     plant = Window.partitionBy("id_usina")
     months = (
@@ -74,31 +74,26 @@ def monthly_gap_fill(fact: DataFrame) -> DataFrame:
     )
     every = every.withColumn("observed_mw", F.when(F.col("period") == F.col("start"), F.col("observed_mw")))
 
-    known = F.when(F.col("observed_mw").isNotNull(), F.struct("period", "observed_mw"))
-    others = (Window.unboundedPreceding, -1)
-    near = every.withColumns(
-        {
-            "earlier": F.last(known, ignorenulls=True).over(plant.orderBy("period").rowsBetween(*others)),
-            "later": F.last(known, ignorenulls=True).over(plant.orderBy(F.desc("period")).rowsBetween(*others)),
-        }
-    )
-    missed = F.col("observed_mw") - F.col("naive")
-    # beyond a year, a neighbour could be the very month that is being estimated
-    close = (F.add_months("earlier.period", 12) > F.col("period")) & (F.add_months("later.period", -12) < F.col("period"))
-    near = near.withColumn("naive", F.col("earlier.observed_mw") / 2 + F.col("later.observed_mw") / 2)
-    near = near.withColumns({"missed": missed, "seasonal": F.when(close, missed)})
-    same_month = Window.partitionBy("id_usina", F.month("period"))
-    own, one = F.coalesce("seasonal", F.lit(0.0)), F.col("seasonal").isNotNull().cast("int")
-    season = (F.coalesce(F.sum("seasonal").over(same_month), F.lit(0.0)) - own) / (F.count("seasonal").over(same_month) - one + 1)
-    scored = near.withColumn("learned", F.when(F.col("naive").isNotNull(), F.greatest(F.col("naive") + season, F.lit(0.0))))
+    def nearest(order: Column) -> Column:
+        before = plant.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("observed_mw", ignorenulls=True).over(before)
+
+    near = every.withColumn("naive", nearest(F.col("period")) / 2 + nearest(F.desc("period")) / 2)
+    same_month, value = Window.partitionBy("id_usina", F.month("period")), F.coalesce("observed_mw", F.lit(0.0))
+    other_years = F.count("observed_mw").over(same_month) - F.col("observed_mw").isNotNull().cast("int")
+    seasonal = F.try_divide(F.coalesce(F.sum("observed_mw").over(same_month), F.lit(0.0)) - value, other_years)
+    # sums can leave a trace below zero
+    seasonal = F.when(F.col("naive").isNotNull(), F.greatest(F.coalesce(seasonal, "naive"), F.lit(0.0)))
+    scored = near.withColumn("seasonal", seasonal)
+    missed, naive_missed = (F.abs(F.col("observed_mw") - F.col(c)) for c in ("seasonal", "naive"))
     scored = scored.withColumns(
         {
-            "tested_months": F.count("missed").over(plant),
-            "naive_mae": F.avg(F.abs("missed")).over(plant),
-            "learned_mae": F.avg(F.abs(F.col("observed_mw") - F.col("learned"))).over(plant),
+            "tested_months": F.count(naive_missed).over(plant),
+            "naive_mae": F.avg(naive_missed).over(plant),
+            "seasonal_mae": F.avg(missed).over(plant),
         }
     )
-    estimate = F.when(F.col("learned_mae") < F.col("naive_mae"), F.col("learned")).otherwise(F.col("naive"))
+    estimate = F.when(F.col("seasonal_mae") < F.col("naive_mae"), F.col("seasonal")).otherwise(F.col("naive"))
     return scored.select(
         "id_usina",
         "period",
@@ -106,5 +101,5 @@ def monthly_gap_fill(fact: DataFrame) -> DataFrame:
         F.coalesce("observed_mw", estimate).alias("filled_mw"),
         "tested_months",
         "naive_mae",
-        F.least("learned_mae", "naive_mae").alias("model_mae"),
+        F.least("seasonal_mae", "naive_mae").alias("model_mae"),
     )

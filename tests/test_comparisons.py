@@ -43,8 +43,8 @@ def test_missing_months_follow_the_plants_own_season(spark):
     first = {r.period: r for r in found.where("id_usina = 1").collect()}
     assert len(first) == 72
     gap = first[D(2018, 6, 1)]
-    assert gap.observed_mw is None and gap.filled_mw == pytest.approx(5 + 35 * 5 / 6)  # five other years, each 35 above its neighbours
-    assert gap.tested_months == 69 and gap.model_mae < gap.naive_mae / 3
+    assert gap.observed_mw is None and gap.filled_mw == pytest.approx(40.0)  # as in the other years; its neighbours have 8 and 2
+    assert gap.tested_months == 69 and gap.model_mae == pytest.approx(0.0) and gap.naive_mae > 10
     assert rows(found.where("id_usina != 1"), "id_usina", "period") == [
         (2, D(2020, 1, 1), 4.0, 4.0, 0, None, None), (2, D(2020, 2, 1), None, 6.0, 0, None, None),
         (2, D(2020, 3, 1), None, 6.0, 0, None, None), (2, D(2020, 4, 1), 8.0, 8.0, 0, None, None),
