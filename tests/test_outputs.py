@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from gridmix.operators import register
+from gridmix.operators import feed, load, register
 from gridmix.plans import batch
 from gridmix.sources import candidates
 
@@ -84,3 +84,23 @@ def test_register_reports(spark):
     factors = register.plant_capacity_factor(spark.createDataFrame(monthly, "id_usina long, period date, avg_mw double"), plants)
     assert rows(factors, "id_usina") == [(1, 2021, 2, 1.5, 2.0, 0.75), (3, 2021, 1, 1.0, None, None)]
     assert rows(register.capacity_weighted_output(factors, plants), "year") == [(2021, "Termelétrica", 1, 1.5, 2.0, 0.75)]
+
+
+def test_plant_reports(spark):
+    readings = [(1, 1, 0, 1000.0), (1, 1, 1, 3000.0), (1, 2, 0, 1000.0), (2, 1, 0, 3000.0), (3, 1, 0, 5.0)]
+    latest = spark.createDataFrame(
+        [(p, dt.datetime(2020, m, 1, h), "Solar", "Sul", mw) for p, m, h, mw in readings],
+        "id_usina bigint, instant timestamp, source string, subsystem string, mw double",
+    )
+    january, february = dt.date(2020, 1, 1), dt.date(2020, 2, 1)
+    assert rows(feed.plant_monthly_generation(latest), "id_usina", "period") == [
+        (1, january, 2, 2000.0, 3000.0), (1, february, 1, 1000.0, 1000.0), (2, january, 1, 3000.0, 3000.0), (3, january, 1, 5.0, 5.0),
+    ]
+    # both plants have 2160 GWh, so the smaller id comes first
+    assert rows(feed.top_plants(latest, 2), "rank") == [(2020, "Solar", 1, 1, 2160.0), (2020, "Solar", 2, 2, 2160.0)]
+
+
+def test_load_grows_over_the_previous_year_present(spark):
+    monthly = [(2018, 1, 100.0), (2018, 2, 100.0), (2020, 1, 250.0)]
+    monthly = spark.createDataFrame([(dt.date(y, m, 1), "Sul", mw) for y, m, mw in monthly], "period date, subsystem string, load_mwmed double")
+    assert rows(load.annual_load_growth(monthly), "year") == [(2018, "Sul", 144.0, None), (2020, "Sul", 180.0, 25.0)]
