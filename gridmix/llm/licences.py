@@ -10,6 +10,7 @@ better rank is dropped. Everything here is built from Spark SQL functions.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ PHRASES = [
 #: Label, keyword, and the name as it is written in notices.
 LICENCES = [
     ("apache-1.1", "apache", "apache (software )?licen[cs]e( version)? v?1 1"),
-    ("apache-2.0", "apache", "apache( software)?( licen[cs]e)?( version)? v?2( 0)?"),
+    ("apache-2.0", "apache", "apache( software)?( licen[cs]e)?( version)? v?2( 0)?(?! ([0-9]|web |http |server ))"),
     ("apache", "apache", "apache (software )?licen[cs]e"),
     ("mit", " mit ", "(the )?mit( x11)? licen[cs]e"),
     ("isc", " isc ", "(the )?isc licen[cs]e"),
@@ -51,7 +52,7 @@ LICENCES = [
     ("cddl-1.0", "development and distribution licen", "common development and distribution licen[cs]e( version)?( v?1( 0)?)?"),
     ("eupl-1.2", "european union public licen", "european union public licen[cs]e( version)?( v?1 2)?"),
     ("artistic-2.0", "artistic licen", "artistic licen[cs]e( version)? v?2( 0)?"),
-    ("artistic-1.0", "artistic licen", "(perl )?artistic licen[cs]e( version)?( v?1( 0)?)?"),
+    ("artistic-1.0", "artistic licen", "(perl artistic licen[cs]e|(?<=(under|terms of) (the )?)artistic licen[cs]e|artistic licen[cs]e( version)? v?1( 0)?)"),
     ("bsl-1.0", "boost software licen", "boost software licen[cs]e( version)?( v?1( 0)?)?"),
     ("busl-1.1", "business source licen", "business source licen[cs]e( version)?( v?1 1)?"),
     ("sspl-1.0", "server side public licen", "server side public licen[cs]e( version)?( v?1( 0)?)?"),
@@ -169,6 +170,7 @@ def signature_rules() -> list[dict]:
     return [dict(zip(fields, rule, strict=True)) for rule in sorted(rules, key=lambda r: r[3])]
 
 
+DETECTIONS_AT_ONCE = 256
 RULE_TYPE = "array<struct<label:string,keyword:string,pattern:string,rank:int,certainty:double,always:boolean>>"
 DETECTION_TYPE = "array<struct<start:int,upto:int,rank:int,label:string,certainty:double,always:boolean>>"
 
@@ -177,63 +179,86 @@ def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _places(words: Column, holds: Callable[[Column], Column]) -> Column:
+    return F.filter(F.transform(words, lambda word, i: F.when(holds(word), i)), lambda i: i.isNotNull())
+
+
 def _detections(text: Column, rule: Column) -> Column:
     """Where a rule matches, in words; ``upto`` is negative so that of equal starts the longest sorts first."""
     marked = F.regexp_replace(text, F.concat(F.lit("(?<= )("), rule.pattern, F.lit(")(?= )")), F.lit("\u0001$1\u0002"))
-    parts = F.split(marked, "\u0001")
-
-    def add(state: Column, part: Column) -> Column:
-        first = state.at
-        match = F.struct(
-            first.alias("start"),
-            (-(first + _spaces(F.substring_index(part, "\u0002", 1)) + 1)).alias("upto"),
-            rule.rank.alias("rank"),
-            rule.label.alias("label"),
-            rule.certainty.alias("certainty"),
-            rule.always.alias("always"),
+
+    def matches(words: Column) -> Column:
+        # the text starts with a space, so its first word is the second part
+        starts = _places(words, lambda word: F.startswith(word, F.lit("\u0001")))
+        ends = _places(words, lambda word: F.endswith(word, F.lit("\u0002")))
+        return F.zip_with(
+            starts,
+            ends,
+            lambda start, end: F.struct(
+                (start - 1).alias("start"),
+                (-end).alias("upto"),
+                rule.rank.alias("rank"),
+                rule.label.alias("label"),
+                rule.certainty.alias("certainty"),
+                rule.always.alias("always"),
+            ),
         )
-        return F.struct((first + _spaces(part)).alias("at"), F.concat(state.found, F.array(match)).cast(DETECTION_TYPE).alias("found"))
 
-    start = F.struct((_spaces(parts[0]) - 1).alias("at"), F.array().cast(DETECTION_TYPE).alias("found"))
-    return F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), start, add).found
+    none = F.array().cast(DETECTION_TYPE)
+    return _bound(marked, lambda m: F.when(F.contains(m, F.lit("\u0001")), _bound(F.split(m, " "), matches)).otherwise(none))
 
 
-def _kept(detections: Column) -> Column:
-    """Drops detections within one of the same or a better rank, in one pass over them by start and length."""
+def _kept(ordered: Column) -> Column:
+    """Drops detections within one of the same or a better rank, in one pass over them by start and length.
+
+    Appending to an array copies it, so the pass fills one short array after another.
+    """
 
     def add(state: Column, d: Column) -> Column:
         inside = F.exists(F.slice(state.reach, F.lit(1), d["rank"]), lambda upto: upto <= d.upto)
         reach = F.transform(state.reach, lambda upto, i: F.when(i == d["rank"] - 1, F.least(upto, d.upto)).otherwise(upto))
         kept = F.when(d.always | ~inside, F.concat(state.kept, F.array(d))).otherwise(state.kept)
-        return F.struct(reach.alias("reach"), kept.cast(DETECTION_TYPE).alias("kept"))
+        return F.struct(reach.alias("reach"), kept.alias("kept"))
+
+    none = F.array().cast(DETECTION_TYPE)
 
-    start = F.struct(F.array(*[F.lit(0)] * 4).alias("reach"), F.array().cast(DETECTION_TYPE).alias("kept"))
-    return F.aggregate(F.array_sort(detections), start, add).kept
+    def add_part(state: Column, first: Column) -> Column:
+        part = F.aggregate(
+            F.slice(ordered, first, F.lit(DETECTIONS_AT_ONCE)), F.struct(state.reach.alias("reach"), none.alias("kept")), add
+        )
+        return _bound(part, lambda p: F.struct(p.reach.alias("reach"), F.concat(state.parts, F.array(p.kept)).alias("parts")))
+
+    start = F.struct(F.array(*[F.lit(0)] * 4).alias("reach"), F.array().cast(f"array<{DETECTION_TYPE}>").alias("parts"))
+    firsts = F.sequence(F.lit(1), F.size(ordered), F.lit(DETECTIONS_AT_ONCE))
+    return F.flatten(F.aggregate(firsts, start, add_part).parts)
 
 
 def with_licences(docs: DataFrame) -> DataFrame:
     """Adds ``n_words`` and ``licences``: what was found, by start, with first word, end, rank, label and certainty.
 
     Words are runs of letters, digits and characters beyond ASCII. A null or
-    empty text has no words and no licences.
+    empty text has no words and no licences. Columns of ``docs`` with these two
+    names are replaced; all others stay as they are.
     """
     rules = signature_rules()
     table = F.from_json(F.lit(json.dumps(rules)), RULE_TYPE)
     keywords = F.array(*[F.lit(k) for k in sorted({r["keyword"] for r in rules})])
     lower = F.concat(F.lit(" "), F.lower(F.coalesce("text", F.lit(""))), F.lit(" "))
-    split = docs.withColumn("licence_text", F.regexp_replace(lower, BETWEEN_WORDS, " "))
-    gated = split.withColumns(
-        {
-            "n_words": (_spaces(F.col("licence_text")) - 1).cast("long"),
-            "licence_keys": F.filter(keywords, lambda keyword: F.contains("licence_text", keyword)),
-        }
-    )
-    ready = F.filter(table, lambda rule: F.array_contains("licence_keys", rule.keyword))
-    found = F.flatten(F.transform(ready, lambda rule: _detections(F.col("licence_text"), rule)))
+    split = docs.select(F.struct("*").alias("row"), F.regexp_replace(lower, BETWEEN_WORDS, " ").alias("words"))
+    gated = split.withColumn("keys", F.filter(keywords, lambda keyword: F.contains("words", keyword)))
+    ready = F.filter(table, lambda rule: F.array_contains("keys", rule.keyword))
+    found = F.array_sort(F.flatten(F.transform(ready, lambda rule: _detections(F.col("words"), rule))))
     none = F.array().cast(DETECTION_TYPE)
-    detected = gated.withColumn("licences", F.when(F.size("licence_keys") > 0, found).otherwise(none))
-    return detected.withColumn("licences", F.when(F.size("licences") > 0, _kept(F.col("licences"))).otherwise(none)).select(
-        *docs.columns, "n_words", "licences"
+    detected = gated.withColumn("found", F.when(F.size("keys") > 0, found).otherwise(none))
+    return detected.select(
+        *(F.col("row")[c].alias(c) for c in docs.columns if c not in ("n_words", "licences")),
+        (_spaces(F.col("words")) - 1).cast("long").alias("n_words"),
+        F.when(F.size("found") > 0, _kept(F.col("found"))).otherwise(none).alias("licences"),
     )
 
 

@@ -127,12 +127,35 @@ def test_licence_phrases_and_rules(spark):
     ("©2021", {"copyright"}),
     ("Redistribution and use in source and binary forms, with or without modification, are permitted", {"bsd"}),
     ("Er kam mit der Identifier mit", set()),
+    ("They took artistic licence with the story", set()),
+    ("Free under the terms of the Artistic License", {"artistic-1.0"}),
+    ("Served by Apache 2.4, the Apache 2 web server", set()),
+    ("Apache License, Version 2.0", {"apache-2.0"}),
 ])
 def test_licences_are_found_however_they_are_written(spark, text, labels):
     found = licences.with_licences(spark.createDataFrame([(text,)], "text string")).first()
     assert {d.label for d in found.licences} == labels
 
 
+def test_base_phrases_agree_with_looking_at_every_word(spark):
+    choose, marks = random.Random(8), ["CC", "by", "general", "Public", "LICENSE", "all", "rights", "reserved", "é", "7"]
+    texts = ["", " - ", None] + [choose.choice(" -.\n").join(choose.choices(marks, k=n)) for n in (1, 3, 400, 5000) for _ in range(10)]
+    texts.append("(c) all rights reserved. cc by! " * 16_000)
+    rows = spark.createDataFrame([(i, t, "own", "own") for i, t in enumerate(texts)], "doc_id long, text string, n_words string, words string")
+    found = licences.with_licences(rows)
+    assert found.columns == ["doc_id", "text", "words", "n_words", "licences"]
+    phrases = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]}
+    for row in found.collect():
+        words = words_of(row.text, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+        expected = [(i, label) for i in range(len(words)) for label, phrase in phrases.items() if words[i : i + len(phrase)] == phrase]
+        assert row.n_words == len(words) and row.words == "own"
+        assert sorted((d.start, d.label) for d in row.licences if d.always) == expected
+
+
+def test_licences_of_an_empty_table(no_docs):
+    assert licences.with_licences(no_docs).count() == 0
+
+
 def test_shards_are_even_and_keep_copies_together(docs, no_docs):
     rows = sharding.sharded(docs).collect()
     counts = np.bincount([r.shard for r in rows], minlength=sharding.SHARDS)
