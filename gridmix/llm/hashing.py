@@ -56,13 +56,15 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(whole[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Parts of the batches of about SLICE_BYTES of text each, which bounds the memory of the arrays built from them."""
+def slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """Parts of the batches of about ``size`` bytes of text each, which bounds the memory of the arrays built from them."""
     for batch in batches:
         texts = texts_of(batch.column(column))
         start = 0
         while start < len(texts):
-            stop = int(np.searchsorted(texts.offsets, texts.offsets[start] + SLICE_BYTES, "right")) - 1
+            stop = int(np.searchsorted(texts.offsets, texts.offsets[start] + size, "right")) - 1
             stop = min(max(stop, start + 1), len(texts))
             low, high = texts.offsets[start], texts.offsets[stop]
             yield batch.slice(start, stop - start), Texts(texts.data[low:high], texts.offsets[start : stop + 1] - low)

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,9 +27,11 @@ from gridmix.session import work_dir
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 SHARD_IDS = 1 << 21
-CACHED_PIECES = 1 << 18
-CACHED_CHARS = 1 << 23
+#: Texts are encoded in parts of this size; in larger ones more pieces repeat.
+PART_BYTES = 1 << 24
 PIECES_AT_ONCE = 1000
+#: Characters with Unicode's White_Space property, other than the line end
+WHITE_SPACE = r"\t\x0b-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 
 SHARD_SCHEMA = (
     "part int, number int, first_id long, last_id long, n_ids long, id_bytes int, "
@@ -36,14 +39,8 @@ SHARD_SCHEMA = (
 )
 
 
-def _touches_white_space(piece: str) -> bool:
-    """Whether the space or line end before or after the piece stands beside other white space."""
-    inner = piece[piece[:1] == "\n" :]
-    return not inner or inner[0].isspace() or inner[-1].isspace()
-
-
 class PieceEncoder:
-    """Token ids of whole texts; each distinct piece between spaces and line ends is encoded once.
+    """Token ids of whole texts; each distinct piece between spaces and line ends is encoded once in a call.
 
     The tokenizer never joins what stands before a space or line end to it or
     to what follows, so a text's ids are those of its pieces in a row. A piece
@@ -61,22 +58,6 @@ class PieceEncoder:
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         # byte-level vocabularies write a space as Ġ and a line end as Ċ
         self.opens[[i for token, i in vocabulary.items() if token[:1] in ("Ġ", "Ċ")]] = True
-        self._forget()
-
-    def _forget(self) -> None:
-        pending = self.pending = []
-
-        class Codes(dict):
-            def __missing__(self, piece: str) -> int:
-                self[piece] = code = len(self)
-                pending.append(piece)
-                return code
-
-        self.codes, self.chars = Codes(), 0
-        self.ids = np.zeros(1 << 20, self.id_type)
-        self.ends = np.zeros(1 << 16, np.int64)
-        self.whole = np.zeros(1 << 16, bool)
-        self.known = 0
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, self.id_type) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -95,45 +76,38 @@ class PieceEncoder:
                 lengths.append(np.array([len(x) for x in alone]))
         return np.concatenate([np.zeros(0, self.id_type), *found]), np.concatenate([np.zeros(0, np.int64), *lengths])
 
-    def _learn(self) -> None:
-        """Encodes the pieces met for the first time."""
-        whole = np.array([_touches_white_space(piece) for piece in self.pending])
-        found, known_lengths = self._in_a_row(
-            [piece if piece[0] == "\n" else " " + piece for piece, skip in zip(self.pending, whole.tolist(), strict=True) if not skip]
-        )
-        lengths = np.zeros(len(whole), np.int64)
-        lengths[~whole] = known_lengths
-        count, start = self.known + len(whole), int(self.ends[self.known - 1]) if self.known else 0
-        ends = start + np.cumsum(lengths)
-        if count > len(self.ends):
-            self.ends, self.whole = (np.resize(x, 2 * count) for x in (self.ends, self.whole))
-        if ends[-1] > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * int(ends[-1]))
-        self.ends[self.known : count] = ends
-        self.whole[self.known : count] = whole
-        self.ids[start : ends[-1]] = found
-        self.known = count
-        self.chars += sum(map(len, self.pending))
-        self.pending.clear()
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.codes) > CACHED_PIECES or self.chars > CACHED_CHARS:
-            self._forget()
-        split = [text.replace("\n", " \n").split(" ") for text in texts]
-        coded = [np.fromiter(map(self.codes.__getitem__, pieces[1:]), np.int64, len(pieces) - 1) for pieces in split]
-        if self.pending:
-            self._learn()
-        openings = self._whole([pieces[0] for pieces in split])
-        found = []
-        for text, pieces, codes, opening in zip(texts, split, coded, openings, strict=True):
-            if self.whole[codes].any() or len(pieces) > 1 and (not pieces[0] or pieces[0][-1].isspace()):
-                found += self._whole([text])
-                continue
-            ends = self.ends[codes]
-            lengths = ends - np.where(codes > 0, self.ends[codes - 1], 0)
-            total = np.cumsum(lengths)
-            places = np.arange(total[-1] if len(total) else 0) + np.repeat(ends - total, lengths)
-            found.append(np.concatenate([opening, self.ids[places]]))
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; none may be null."""
+        if not len(texts):
+            return []
+        split = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()), "\n", " \n"), " ")
+        bounds = split.offsets.to_numpy().astype(np.int64)
+        bounds, pieces = bounds - bounds[0], split.flatten()
+        # no space stands before the first piece of a text
+        openings = pieces.take(pa.array(bounds[:-1]))
+        apart = pc.match_substring_regex(openings, f"^$|[{WHITE_SPACE}]$").to_numpy(zero_copy_only=False) & (np.diff(bounds) > 1)
+        opening_ids = self._whole(openings.to_pylist())
+
+        coded = pieces.dictionary_encode()
+        distinct, numbers = coded.dictionary, coded.indices.to_numpy().copy()
+        touching = pc.match_substring_regex(distinct, f"^\n?([{WHITE_SPACE}]|$)|[{WHITE_SPACE}]$")
+        space = pa.scalar(" ", distinct.type)
+        spaced = pc.if_else(pc.starts_with(distinct, "\n"), distinct, pc.binary_join_element_wise(space, distinct, pa.scalar("", distinct.type)))
+        touching_at = touching.to_numpy(zero_copy_only=False)
+        lengths = np.zeros(len(distinct), np.int64)
+        ids, lengths[~touching_at] = self._in_a_row(spaced.filter(pc.invert(touching)).to_pylist())
+        numbers[bounds[:-1]] = len(distinct) + np.arange(len(texts))
+        apart |= np.logical_or.reduceat(np.append(touching_at, np.zeros(len(texts), bool))[numbers], bounds[:-1])
+
+        lengths = np.concatenate([lengths, [len(x) for x in opening_ids]]).astype(np.int64)
+        ids, starts = np.concatenate([ids, *opening_ids]), np.cumsum(lengths) - lengths
+        lengths = lengths[numbers]
+        total = np.cumsum(lengths)
+        places = np.repeat(starts[numbers] - total + lengths, lengths)
+        places += np.arange(len(places))
+        found = np.split(ids[places], total[bounds[1:-1] - 1])
+        for i in np.flatnonzero(apart).tolist():
+            found[i] = self._whole([texts[i].as_py()])[0]
         return found
 
 
@@ -228,17 +202,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         def shard() -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([_shard(part, number, doc_ids, ids, encoder.id_type)], arrow)
 
-        for batch, _ in slices(batches):
-            for start in range(0, len(batch), 256):
-                some = batch.slice(start, 256)
-                texts = [text or "" for text in some.column("text").to_pylist()]
-                for doc_id, found in zip(some.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
-                    doc_ids.append(doc_id)
-                    ids.append(np.concatenate([found, end]))
-                    held += len(found) + 1
-                    if held >= SHARD_IDS:
-                        yield shard()
-                        doc_ids, ids, held, number = [], [], 0, number + 1
+        for batch, _ in slices(batches, size=PART_BYTES):
+            texts = batch.column("text").fill_null("")
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
+                doc_ids.append(doc_id)
+                ids.append(np.concatenate([found, end]))
+                held += len(found) + 1
+                if held >= SHARD_IDS:
+                    yield shard()
+                    doc_ids, ids, held, number = [], [], 0, number + 1
         if doc_ids:
             yield shard()
 

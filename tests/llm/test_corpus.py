@@ -4,9 +4,11 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -235,7 +237,9 @@ def test_token_files_hold_every_text(spark, docs, scratch):
     token_files.write_token_files(spark.createDataFrame(rows, DOCS), f"{scratch}/ids", path)
     tokenizer = Tokenizer.from_file(path)
     found = token_files.read_token_files(spark, f"{scratch}/ids").orderBy("start").collect()
-    lengths = [len(tokenizer.encode(r[1] or "", add_special_tokens=False).ids) + 1 for r in rows]
+    ids = [[*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 0] for r in rows]
+    lengths = [len(i) for i in ids]
+    assert sorted(r.ids_crc32 for r in found) == sorted(zlib.crc32(np.array(i, "<u4").tobytes()) for i in ids)
     assert sorted(r.n_tokens for r in found) == sorted(lengths) and found[-1].start + found[-1].n_tokens == sum(lengths)
     for doc_id in (5, 9, 50):
         text = next(r[1] for r in rows if r[0] == doc_id)
@@ -245,7 +249,7 @@ def test_token_files_hold_every_text(spark, docs, scratch):
 
 def test_scores_count_words_and_prefer_known_text(docs, no_docs):
     rows = {(r.doc_id, r.n_tokens): r for r in scoring.scored(docs).collect()}
-    training = [r for r in odd_rows() if not (r[0] is not None and __import__("zlib").crc32(str(r[0]).encode()) % 7 == 2)]
+    training = [r for r in odd_rows() if not (r[0] is not None and zlib.crc32(str(r[0]).encode()) % 7 == 2)]
     counts = {}
     for row in training:
         for word in [*words_of(row[1]), None]:
@@ -264,5 +268,6 @@ def test_pieces_encode_as_whole_texts_do():
     encoder, marks = token_files.PieceEncoder(path), ["a", "Word", "é", " ", " ", "\n", "\n", "\t", "\r", "\xa0", "'s", "1", "$", ".", "<|endoftext|>", "日本"]
     choose = random.Random(3)
     texts = ["", "\n", " \n", "a\nb", "a \nb", "a\n b", "a.\n\nb"] + ["".join(choose.choices(marks, k=choose.randint(1, 12))) for _ in range(5000)]
-    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
-    assert [ids.tolist() for ids in encoder.encode(texts)] == [one.ids for one in whole]
+    whole = [one.ids for one in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == whole
+    assert [ids.tolist() for i in range(0, len(texts), 7) for ids in encoder.encode(pa.array(texts[i : i + 7]))] == whole
