@@ -28,7 +28,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 SHARD_IDS = 1 << 21
 #: Texts are encoded in parts of this size; in larger ones more pieces repeat.
-PART_BYTES = 1 << 24
+PART_BYTES = 1 << 23
 PIECES_AT_ONCE = 1000
 #: Characters with Unicode's White_Space property, other than the line end
 WHITE_SPACE = r"\t\x0b-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
