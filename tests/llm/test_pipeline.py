@@ -49,7 +49,7 @@ def test_the_pipeline_encodes_what_its_stages_keep(spark, folder):
     encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
     texts = {row.doc_id: row.text or "" for row in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     assert len(found) > 30 and not set(found) & {*range(0, 60, 5), 100, 101}
-    assert all(n == len(encoder.encode([texts[doc_id]])[0]) + 1 for doc_id, n in found.items())
+    assert all(n == len(encoder.tokenizer.encode(texts[doc_id], add_special_tokens=False).ids) + 1 for doc_id, n in found.items())
 
 
 def test_stages_take_empty_tables(spark, folder):
