@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from gridmix.sources.tables_io import folders_open_at_once
+
 log = logging.getLogger(__name__)
 
 GENERATION_PAYLOAD_SCHEMA = StructType(
@@ -123,7 +125,8 @@ def land(spark: SparkSession, landed: DataFrame, target: str, first_year: int, l
     columns, schema, years = landed.columns, landed.schema, range(first_year, last_year + 1)
     seen = Observation("landed years")
     observed = landed.observe(seen, *[F.max((F.col("ano") == y).cast("int")).alias(str(y)) for y in years])
-    observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ano").parquet(target)
+    with folders_open_at_once(spark, len(years)):
+        observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ano").parquet(target)
     found = [y for y in years if seen.get.get(str(y))]
     for year in sorted(set(years) - set(found)):
         log.warning("payload for %s landed no rows: unreadable or empty, skipped", year)
