@@ -119,3 +119,11 @@ def test_landing_quality_counts(spark):
     assert (r.ano, r.records, r.rejected, r.repeated_records, r.corrected_keys, r.late_readings) == (2020, 5, 1, 1, 1, 2)
     delays = [(T0 - dt.datetime(2020, 1, 1)).days] * 2 + [(T1 - dt.datetime(2020, 1, 1)).days, (late_landing - dt.datetime(2020, 1, 1)).days]
     assert abs(r.mean_delay_days - sum(delays) / 4) < 1e-9
+
+
+def test_landing_quality_holds_no_texts_and_tells_records_apart_by_where_nulls_stand(spark):
+    rows = [rec(1, "2020-01-01 00:00:00", "S", None, "SOLAR", "1.0", T0), rec(1, "2020-01-01 00:00:00", None, "S", "SOLAR", "1.0", T0)]
+    report = feed.landing_quality(spark.createDataFrame(rows, FEED))
+    assert report.first().repeated_records == 0
+    exchanges = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert exchanges and not any("nom_usina" in line for line in exchanges)
