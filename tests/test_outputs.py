@@ -7,6 +7,7 @@ import pytest
 from gridmix.operators import feed, load, register
 from gridmix.plans import batch
 from gridmix.sources import candidates
+from gridmix.sources.tables_io import folders_open_at_once
 
 RAW = "period date, year int, month int, quarter int, source string, subsystem string, id_usina bigint, mwmed double"
 
@@ -104,3 +105,13 @@ def test_load_grows_over_the_previous_year_present(spark):
     monthly = [(2018, 1, 100.0), (2018, 2, 100.0), (2020, 1, 250.0)]
     monthly = spark.createDataFrame([(dt.date(y, m, 1), "Sul", mw) for y, m, mw in monthly], "period date, subsystem string, load_mwmed double")
     assert rows(load.annual_load_growth(monthly), "year") == [(2018, "Sul", 144.0, None), (2020, "Sul", 180.0, 25.0)]
+
+
+def test_folders_open_at_once_spare_the_sort(spark, scratch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, "0")
+    with folders_open_at_once(spark, 2):
+        spark.range(10).selectExpr("id", "id % 2 as part").write.partitionBy("part").parquet(f"{scratch}/rows")
+        assert spark.conf.get(setting) == "2"
+    assert spark.conf.get(setting) == before
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/rows").collect())) == [(i, i % 2) for i in range(10)]
