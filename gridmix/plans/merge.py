@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from gridmix.operators import feed as feed_ops
 from gridmix.operators import load as load_ops
-from gridmix.operators.feed import latest_per_key
+from gridmix.operators.feed import READING_KEYS, READING_ORDER, latest_per_key
 from gridmix.session import unique_name
 from gridmix.sources.tables_io import append_partitions, recorded
 
 PERIOD = "period"
-READING_KEYS, READING_ORDER = ["id_usina", "instant"], ["landed_at", "mw"]
 LOAD_KEYS, LOAD_ORDER = ["cod_areacarga", "day"], ["landed_at", "load_mw"]
 VERSIONS_SCHEMA = "number int, path string"
 READINGS_SCHEMA = (

@@ -127,3 +127,17 @@ def test_landing_quality_holds_no_texts_and_tells_records_apart_by_where_nulls_s
     assert report.first().repeated_records == 0
     exchanges = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
     assert exchanges and not any("nom_usina" in line for line in exchanges)
+
+
+def test_clean_readings_are_those_without_a_reason(spark):
+    labels = ["SOLAR", " solar ", "Eólica", "HIDRÁULICA", "?", None]
+    rows = [
+        rec(i, instant, code, "SUL", label, value, T0)
+        for i, label in enumerate(labels)
+        for instant in ("2020-01-01 00:00:00", "2020-13-01 00:00:00", None)
+        for code in ("S", " s", "X", None)
+        for value in ("1.0", "-0", "-1", "1,0", None)
+    ]
+    df = spark.createDataFrame(rows, FEED)
+    expected = feed.with_parsed(df).where("reason is null").select(*feed.READING_COLUMNS)
+    assert sorted(feed.clean_readings(df).collect()) == sorted(expected.collect()) and expected.count() == 4 * 3 * 2
