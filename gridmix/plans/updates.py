@@ -54,8 +54,8 @@ def update(spark: SparkSession, deliveries: Sequence[tuple[int, DataFrame]], sto
     paths = [step.path for step in sorted(recorded(spark, f"{store}/steps", STEPS_SCHEMA))]
     for step, (delivery, feed) in list(enumerate(deliveries))[len(paths) :]:
         path = f"{store}/{unique_name(f'step-{step}')}"
-        readings = ops.dedup_latest(ops.clean_readings(feed))
-        append_partitions(ops.with_month(readings), f"{path}/readings", [PERIOD])
+        # repeated readings are sorted out once, when their months are rolled up
+        append_partitions(ops.with_month(ops.clean_readings(feed)), f"{path}/readings", [PERIOD])
         fresh = spark.read.schema(READINGS_SCHEMA).parquet(f"{path}/readings")
         months = [row[0] for row in fresh.select(PERIOD).distinct().collect()]
         touched = fresh
