@@ -43,12 +43,9 @@ def merge_latest(
     ``then`` receives the current rows of the touched months (all of them,
     not just the incoming ones), e.g. to refresh a rollup of those months.
     """
-    fresh = latest_per_key(incoming.select(*columns, PERIOD), keys, order, [*columns, PERIOD]).persist()
-    try:
-        append_partitions(fresh, target, [PERIOD])
-        months = sorted(r[PERIOD] for r in fresh.select(PERIOD).distinct().collect())
-    finally:
-        fresh.unpersist()
+    fresh = latest_per_key(incoming.select(*columns, PERIOD), keys, order, [*columns, PERIOD])
+    append_partitions(fresh, target, [PERIOD])
+    months = sorted(r[PERIOD] for r in incoming.select(PERIOD).distinct().collect())
     if then is not None and months:
         stored = spark.read.schema(fresh.schema).parquet(target).where(F.col(PERIOD).isin(months))
         then(latest_per_key(stored, keys, order, [*columns, PERIOD]))
