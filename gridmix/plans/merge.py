@@ -113,16 +113,20 @@ def compact_readings(spark: SparkSession, store: str) -> DataFrame:
     number = 1 + len(recorded(spark, f"{store}/versions", VERSIONS_SCHEMA))
     new = f"{store}/{unique_name(f'readings-{number}')}"
     stored = spark.read.schema(READINGS_SCHEMA).parquet(old)
+    rest = [c for c in feed_ops.READING_COLUMNS if c not in READING_KEYS + READING_ORDER]
     # copies are counted in each task before the shuffle
-    alike = stored.groupBy(*READING_KEYS, *READING_ORDER).agg(F.count("*").alias("n"))
-    kept = alike.groupBy(*READING_KEYS).agg(F.sum("n").alias("before"), F.max(F.struct(*READING_ORDER, "n")).alias("kept"))
-    report = kept.groupBy(F.year(F.expr(feed_ops.UTC_DAY)).alias("year")).agg(
-        F.sum("before").alias("rows_before"),
-        F.count("*").alias("rows_after"),
-        F.sum(F.col("kept.n") - 1).alias("repeats_removed"),
-        F.sum(F.col("before") - F.col("kept.n")).alias("superseded_removed"),
+    alike = stored.groupBy(*READING_KEYS, *READING_ORDER).agg(F.max(F.struct(*rest)).alias("rest"), F.count("*").alias("copies"))
+    kept = alike.groupBy(*READING_KEYS).agg(
+        F.max(F.struct(*READING_ORDER, "rest", "copies")).alias("kept"), F.sum("copies").alias("versions")
     )
-    latest = feed_ops.with_month(clean_readings_table(spark, old))
-    append_partitions(latest, new, [PERIOD])
+    # each reading is stored with the rows it stands for, so the report needs no second pass over the old table
+    latest = kept.select(*READING_KEYS, "kept.*", "versions").select("*", "rest.*").drop("rest")
+    append_partitions(feed_ops.with_month(latest), new, [PERIOD])
     spark.createDataFrame([(number, new)], VERSIONS_SCHEMA).write.mode("append").parquet(f"{store}/versions")
-    return report
+    compacted = spark.read.schema(f"{READINGS_SCHEMA}, copies bigint, versions bigint").parquet(new)
+    return compacted.groupBy(F.year(PERIOD).alias("year")).agg(
+        F.sum("versions").alias("rows_before"),
+        F.count("*").alias("rows_after"),
+        F.sum(F.col("copies") - 1).alias("repeats_removed"),
+        F.sum(F.col("versions") - F.col("copies")).alias("superseded_removed"),
+    )

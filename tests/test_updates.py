@@ -57,6 +57,14 @@ def test_compaction_keeps_the_latest_readings(spark, scratch):
     assert sorted(map(tuple, merge.compact_readings(spark, store).collect())) == [(2019, 1, 1, 0, 0), (2020, 1, 1, 0, 0)]
 
 
+def test_compacted_readings_say_how_many_rows_they_stand_for(spark, scratch):
+    batch = delivery(spark, 2019, [(1, "2019-05-01 00:00:00", "SOLAR", v) for v in ("1", "2", "2")])
+    append_partitions(feed_ops.with_month(feed_ops.clean_readings(batch)), f"{scratch}/store/readings", ["period"])
+    merge.compact_readings(spark, f"{scratch}/store")
+    stored = spark.read.parquet(merge.current_readings(spark, f"{scratch}/store"))
+    assert [(r.mw, r.copies, r.versions) for r in stored.collect()] == [(2.0, 2, 3)]
+
+
 def test_an_absurd_reading_is_set_aside(spark):
     feed = delivery(spark, 2019, [(1, "2019-05-01 00:00:00", "SOLAR", "100"), (1, "2019-05-01 01:00:00", "SOLAR", "99999999999999999")])
     assert [r.reason for r in feed_ops.quarantine(feed).collect()] == ["bad_value"]
