@@ -64,16 +64,19 @@ class PieceEncoder:
 
     def _in_a_row(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces, end to end, and how many each has."""
-        rows = [pieces[i : i + PIECES_AT_ONCE] for i in range(0, len(pieces), PIECES_AT_ONCE)]
-        found, lengths = self._whole(["".join(row) for row in rows]), []
-        for i, row in enumerate(rows):
-            first = np.flatnonzero(self.opens[found[i]])
+        found, lengths = [], []
+        for i in range(0, len(pieces), PIECES_AT_ONCE):
+            row = pieces[i : i + PIECES_AT_ONCE]
+            # the tokenizer's own results take some hundred bytes a token, so only one row has them at a time
+            ids = self._whole(["".join(row)])[0]
+            first = np.flatnonzero(self.opens[ids])
             if len(first) == len(row):
-                lengths.append(np.diff(first, append=len(found[i])))
+                lengths.append(np.diff(first, append=len(ids)))
             else:  # the vocabulary doesn't show where pieces start
                 alone = self._whole(row)
-                found[i] = np.concatenate(alone)
+                ids = np.concatenate(alone)
                 lengths.append(np.array([len(x) for x in alone]))
+            found.append(ids)
         return np.concatenate([np.zeros(0, self.id_type), *found]), np.concatenate([np.zeros(0, np.int64), *lengths])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -90,6 +93,7 @@ class PieceEncoder:
 
         coded = pieces.dictionary_encode()
         distinct, numbers = coded.dictionary, coded.indices.to_numpy().copy()
+        del split, pieces, coded
         touching = pc.match_substring_regex(distinct, f"^\n?([{WHITE_SPACE}]|$)|[{WHITE_SPACE}]$")
         space = pa.scalar(" ", distinct.type)
         spaced = pc.if_else(pc.starts_with(distinct, "\n"), distinct, pc.binary_join_element_wise(space, distinct, pa.scalar("", distinct.type)))
@@ -101,11 +105,13 @@ class PieceEncoder:
 
         lengths = np.concatenate([lengths, [len(x) for x in opening_ids]]).astype(np.int64)
         ids, starts = np.concatenate([ids, *opening_ids]), np.cumsum(lengths) - lengths
-        lengths = lengths[numbers]
-        total = np.cumsum(lengths)
-        places = np.repeat(starts[numbers] - total + lengths, lengths)
-        places += np.arange(len(places))
-        found = np.split(ids[places], total[bounds[1:-1] - 1])
+        found = []
+        for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            own = numbers[low:high]
+            n = lengths[own]
+            places = np.repeat(starts[own] - np.cumsum(n) + n, n)
+            places += np.arange(len(places))
+            found.append(ids[places])
         for i in np.flatnonzero(apart).tolist():
             found[i] = self._whole([texts[i].as_py()])[0]
         return found

@@ -272,6 +272,14 @@ def test_scores_count_words_and_prefer_known_text(docs, no_docs):
     assert scoring.scored(docs).where(F.col("score").isNull() | F.isnan("score")).count() == 0
 
 
+def test_the_tokenizer_gets_the_words_of_a_part_bit_by_bit(monkeypatch):
+    encoder, sizes = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)), []
+    whole = encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda texts: sizes.append(sum(map(len, texts))) or whole(texts))
+    encoder.encode(pa.array([" ".join(f"w{i}" for i in range(20_000))]))
+    assert max(sizes) <= 7 * token_files.PIECES_AT_ONCE
+
+
 def test_pieces_encode_as_whole_texts_do():
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     encoder, marks = token_files.PieceEncoder(path), ["a", "Word", "é", " ", " ", "\n", "\n", "\t", "\r", "\xa0", "'s", "1", "$", ".", "<|endoftext|>", "日本"]
