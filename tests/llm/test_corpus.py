@@ -272,6 +272,43 @@ def test_scores_count_words_and_prefer_known_text(docs, no_docs):
     assert scoring.scored(docs).where(F.col("score").isNull() | F.isnan("score")).count() == 0
 
 
+def after_each_context(texts):
+    """The distribution of the next symbol after up to four symbols, worked out context by context."""
+    seen = {}
+    for text in texts:
+        symbols = [0] * 4 + scoring.SYMBOL_OF[list((text or "").encode())].tolist() + [0]
+        for i in range(4, len(symbols)):
+            for depth in range(5):
+                seen.setdefault(tuple(symbols[i - depth : i]), np.zeros(64))[symbols[i]] += 1
+    known = {(): (seen[()] + 1) / (seen[()].sum() + 64)}
+
+    def after(context):
+        if context not in known:
+            shorter, counts = after(context[1:]), seen.get(context, np.zeros(64))
+            own = (counts + scoring.PRIOR_WEIGHT * shorter) / (counts.sum() + scoring.PRIOR_WEIGHT)
+            known[context] = own if (own * np.log(own / shorter)).sum() >= scoring.LEAST_DIVERGENCE else shorter
+        return known[context]
+
+    return after
+
+
+def test_rare_contexts_count_too(docs):
+    folds = docs.select("text", scoring.held_out(F.col("doc_id")).alias("held_out"))
+    found = {row.value: row.log_p for row in scoring._fitted(folds)[0].collect()}
+    after = after_each_context([row.text for row in folds.where("not held_out").collect()])
+    expected = {gram: np.log10(after(tuple(gram >> 6 * i & 63 for i in (4, 3, 2, 1)))[gram & 63]) for gram in found}
+    assert len(found) > 300 and all(abs(found[gram] - value) < 1e-9 for gram, value in expected.items())
+
+
+def test_scores_are_the_same_whether_contexts_are_held_or_joined(docs, monkeypatch):
+    def rows():
+        return sorted((str(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 2)) for r in scoring.scored(docs).collect())
+
+    held = rows()
+    monkeypatch.setattr(scoring, "COMMON_CONTEXTS", 40)
+    assert rows() == held
+
+
 def test_the_tokenizer_gets_the_words_of_a_part_bit_by_bit(monkeypatch):
     encoder, sizes = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)), []
     whole = encoder._whole
