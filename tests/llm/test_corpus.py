@@ -21,6 +21,7 @@ from gridmix.llm import (
     repeats,
     scoring,
     sharding,
+    tables,
     token_files,
     toxicity,
 )
@@ -325,3 +326,14 @@ def test_pieces_encode_as_whole_texts_do():
     whole = [one.ids for one in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == whole
     assert [ids.tolist() for i in range(0, len(texts), 7) for ids in encoder.encode(pa.array(texts[i : i + 7]))] == whole
+
+
+def test_long_texts_reach_tasks_in_batches_of_bounded_size(spark, tmp_path):
+    spark.range(300, numPartitions=1).selectExpr("id as doc_id", "repeat(cast(id % 10 as string), 100000) as text").write.parquet(f"{tmp_path}/documents.parquet")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    found = [row.size for row in tables.read(spark, str(tmp_path), "documents").mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 30_000_000 and max(found) <= tables.BATCH_BYTES + 110_000
