@@ -30,6 +30,8 @@ SHARD_IDS = 1 << 21
 #: Texts are encoded in parts of this size; in larger ones more pieces repeat.
 PART_BYTES = 1 << 23
 PIECES_AT_ONCE = 1000
+#: A task remembers the ids of about half a million words.
+KNOWN_BYTES = 1 << 23
 #: Characters with Unicode's White_Space property, other than the line end
 WHITE_SPACE = r"\t\x0b-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 
@@ -39,9 +41,17 @@ SHARD_SCHEMA = (
 )
 
 
+def _places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of the ranges, one range after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 class PieceEncoder:
     """Token ids of whole texts; each distinct piece between spaces and line ends is encoded once in a call.
 
+    Pieces of earlier calls are remembered too; if they take more than
+    KNOWN_BYTES, only those of the last call.
+
     The tokenizer never joins what stands before a space or line end to it or
     to what follows, so a text's ids are those of its pieces in a row. A piece
     keeps the line end before it. Texts in which a space or line end touches
@@ -58,6 +68,10 @@ class PieceEncoder:
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         # byte-level vocabularies write a space as Ġ and a line end as Ċ
         self.opens[[i for token, i in vocabulary.items() if token[:1] in ("Ġ", "Ċ")]] = True
+        self._remember(pa.array([], pa.large_string()), np.zeros(0, self.id_type), np.zeros(0, np.int64))
+
+    def _remember(self, pieces: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.known, self.known_ids, self.known_lengths = pieces, ids, lengths
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, self.id_type) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -79,6 +93,22 @@ class PieceEncoder:
             found.append(ids)
         return np.concatenate([np.zeros(0, self.id_type), *found]), np.concatenate([np.zeros(0, np.int64), *lengths])
 
+    def _of_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and where those of each piece start and how many it has; all pieces differ."""
+        place = pc.index_in(pieces, value_set=self.known).fill_null(-1).to_numpy().astype(np.int64)
+        new = pieces.filter(pa.array(place < 0))
+        space = pa.scalar(" ", new.type)
+        spaced = pc.if_else(pc.starts_with(new, "\n"), new, pc.binary_join_element_wise(space, new, pa.scalar("", new.type)))
+        ids, lengths = self._in_a_row(spaced.to_pylist())
+        place[place < 0] = len(self.known) + np.arange(len(new))
+        ids, lengths = np.concatenate([self.known_ids, ids]), np.concatenate([self.known_lengths, lengths])
+        starts = np.cumsum(lengths) - lengths
+        if self.known.nbytes + new.nbytes <= KNOWN_BYTES:
+            self._remember(pa.concat_arrays([self.known, new]), ids, lengths)
+        elif pieces.nbytes <= KNOWN_BYTES:
+            self._remember(pieces, ids[_places(starts[place], lengths[place])], lengths[place])
+        return ids, starts[place], lengths[place]
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; none may be null."""
         if not len(texts):
@@ -95,23 +125,19 @@ class PieceEncoder:
         distinct, numbers = coded.dictionary, coded.indices.to_numpy().copy()
         del split, pieces, coded
         touching = pc.match_substring_regex(distinct, f"^\n?([{WHITE_SPACE}]|$)|[{WHITE_SPACE}]$")
-        space = pa.scalar(" ", distinct.type)
-        spaced = pc.if_else(pc.starts_with(distinct, "\n"), distinct, pc.binary_join_element_wise(space, distinct, pa.scalar("", distinct.type)))
         touching_at = touching.to_numpy(zero_copy_only=False)
-        lengths = np.zeros(len(distinct), np.int64)
-        ids, lengths[~touching_at] = self._in_a_row(spaced.filter(pc.invert(touching)).to_pylist())
+        starts, lengths = np.zeros((2, len(distinct)), np.int64)
+        ids, starts[~touching_at], lengths[~touching_at] = self._of_pieces(distinct.filter(pc.invert(touching)))
         numbers[bounds[:-1]] = len(distinct) + np.arange(len(texts))
         apart |= np.logical_or.reduceat(np.append(touching_at, np.zeros(len(texts), bool))[numbers], bounds[:-1])
 
-        lengths = np.concatenate([lengths, [len(x) for x in opening_ids]]).astype(np.int64)
-        ids, starts = np.concatenate([ids, *opening_ids]), np.cumsum(lengths) - lengths
+        opening_lengths = np.array([len(x) for x in opening_ids], np.int64)
+        starts = np.concatenate([starts, len(ids) + np.cumsum(opening_lengths) - opening_lengths])
+        lengths, ids = np.concatenate([lengths, opening_lengths]), np.concatenate([ids, *opening_ids])
         found = []
         for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             own = numbers[low:high]
-            n = lengths[own]
-            places = np.repeat(starts[own] - np.cumsum(n) + n, n)
-            places += np.arange(len(places))
-            found.append(ids[places])
+            found.append(ids[_places(starts[own], lengths[own])])
         for i in np.flatnonzero(apart).tolist():
             found[i] = self._whole([texts[i].as_py()])[0]
         return found
@@ -262,7 +288,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    return shards.join(order, ["part", "number"]).mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # the order has one short row for each shard; without the hint the ids would be shuffled to meet it
+    return shards.join(F.broadcast(order), ["part", "number"]).mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def encoded(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:

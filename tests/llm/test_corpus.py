@@ -337,3 +337,16 @@ def test_long_texts_reach_tasks_in_batches_of_bounded_size(spark, tmp_path):
 
     found = [row.size for row in tables.read(spark, str(tmp_path), "documents").mapInArrow(sizes, "size long").collect()]
     assert sum(found) > 30_000_000 and max(found) <= tables.BATCH_BYTES + 110_000
+
+
+@pytest.mark.parametrize("known_bytes", [0, 300, 1 << 23])
+def test_words_of_earlier_parts_are_encoded_once(monkeypatch, known_bytes):
+    monkeypatch.setattr(token_files, "KNOWN_BYTES", known_bytes)
+    encoder, given = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)), []
+    in_a_row = encoder._in_a_row
+    monkeypatch.setattr(encoder, "_in_a_row", lambda pieces: given.extend(pieces) or in_a_row(pieces))
+    parts = [[f"w{i} river\nw{i + 1} {'stone ' * 3}w{j}" for i in range(j, j + 9)] for j in (0, 4, 0, 20, 8)]
+    for texts in parts:
+        found = [ids.tolist() for ids in encoder.encode(pa.array(texts))]
+        assert found == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert (len(given) == len(set(given))) == (known_bytes > 300)
